@@ -43,7 +43,7 @@ def is_candidate_name(name: Column | str) -> Column:
 def candidate_id(name: Column | str) -> Column:
     """The numeric id of a candidate name (leading zeros drop), else NULL."""
     n = _col(name)
-    return F.when(is_candidate_name(n), F.try_cast(name_stem(n), "bigint"))
+    return F.when(is_candidate_name(n), (name_stem(n)).try_cast("bigint"))
 
 
 def raw_id(name: Column | str) -> Column:
@@ -77,7 +77,7 @@ def rdf_path(book_id: Column | str) -> Column:
 
 def rdf_id(path: Column | str) -> Column:
     """Digits between ``pg`` and ``.rdf`` in a record path, as a number."""
-    return F.try_cast(F.regexp_extract(_col(path), r"pg([0-9]+)\.rdf$", 1), "bigint")
+    return (F.regexp_extract(_col(path), r"pg([0-9]+)\.rdf$", 1)).try_cast("bigint")
 
 
 def resolve_location(location: Column | str, root: str, strip: int = len("./data")) -> Column:

@@ -162,8 +162,10 @@ class Hyphenator:
 
         n = F.length("w")
         L = self.longest
-        wrapped = F.concat(F.lit("."), F.col("w"), F.lit("."))
-        subs = pat_words.select(
+        # The wrapped word is its own column: referenced inside the lambdas
+        # below, an expression would be rebuilt for every substring.
+        wrapped = F.col("wrapped")
+        subs = pat_words.withColumn("wrapped", F.concat(F.lit("."), F.col("w"), F.lit("."))).select(
             "w",
             n.alias("n"),
             F.inline(

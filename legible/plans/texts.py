@@ -85,3 +85,56 @@ def textbook_scores(spark: SparkSession, root: str) -> DataFrame:
         tables.book_texts(spark, root), hyphenator(spark, root), asl_weight=TEXTBOOK_ASL_WEIGHT
     )
     return scored.select("path", "grade_level", "reading_ease")
+
+
+def validate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per-file text checks; files with an issue also go to a quarantine table."""
+    from legible.operators.copies import validate_texts as checks
+    from legible.plans import workspace
+
+    out = workspace.output_dir(spark, "text_checks")
+    stored = workspace.overwrite_parquet(checks(tables.book_texts(spark, root)), f"{out}/all")
+    workspace.overwrite_parquet(stored.filter(F.col("issue").isNotNull()), f"{out}/quarantine")
+    return stored
+
+
+def identical_texts(spark: SparkSession, root: str) -> DataFrame:
+    from legible.operators.copies import identical_texts as groups
+
+    return groups(tables.book_texts(spark, root))
+
+
+def encoding_variant_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    from legible.operators.copies import encoding_variant_mismatch as mismatch
+
+    return mismatch(tables.book_texts(spark, root))
+
+
+def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
+    from legible.operators.copies import near_duplicate_texts as near
+
+    return near(tables.book_texts(spark, root))
+
+
+def strip_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    from legible.operators.boilerplate import strip_boilerplate as strip
+
+    return strip(tables.book_texts(spark, root))
+
+
+def top_words(spark: SparkSession, root: str) -> DataFrame:
+    from legible.operators.vocabulary import top_words as top
+
+    return top(tables.book_texts(spark, root))
+
+
+def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
+    from legible.operators.vocabulary import approx_top_words as heavy
+
+    return heavy(tables.book_texts(spark, root))
+
+
+def approx_vocabulary_per_text(spark: SparkSession, root: str) -> DataFrame:
+    from legible.operators.vocabulary import vocabulary_per_text
+
+    return vocabulary_per_text(tables.book_texts(spark, root))
