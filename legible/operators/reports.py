@@ -163,8 +163,8 @@ def language_difficulty(scores: DataFrame) -> DataFrame:
         F.avg("reading_ease").alias("mean_reading_ease"),
     )
     med = exact_percentiles(scores, "grade_level", [0.5], group=["language"]).select(
-        "language", F.col("grade_level").alias("median_grade_level")
+        F.col("language").alias("_language"), F.col("grade_level").alias("median_grade_level")
     )
-    return means.join(med, means["language"].eqNullSafe(med["language"]), "left").select(
-        means["language"], "books", "mean_grade_level", "mean_reading_ease", "median_grade_level"
+    return means.join(med, F.col("language").eqNullSafe(F.col("_language")), "left").select(
+        "language", "books", "mean_grade_level", "mean_reading_ease", "median_grade_level"
     )

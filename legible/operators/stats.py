@@ -60,23 +60,23 @@ def exact_percentiles(
     brackets = brackets.withColumn("r", F.ceil(F.col("p") * F.col("n")).cast("long"))
     brackets = brackets.withColumn("r", F.greatest(F.col("r"), F.lit(1)))
     # Everything below a bracket is only counted; everything inside is ranked.
-    b = F.broadcast(brackets) if not group else brackets
-    on = [data[g].eqNullSafe(b[g]) for g in group] if group else []
-    cond = on + [data["v"] <= b["hi"]]
-    joined = data.join(b, cond, "inner").select(
-        *[b[g].alias(g) for g in group], "p", "r", "lo", data["v"]
+    b = brackets.select(*[F.col(g).alias(f"_b_{g}") for g in group], "p", "r", "lo", "hi")
+    if not group:
+        b = F.broadcast(b)
+    cond = [F.col(g).eqNullSafe(F.col(f"_b_{g}")) for g in group] + [F.col("v") <= F.col("hi")]
+    joined = data.join(b, cond, "inner").select(*[F.col(f"_b_{g}").alias(g) for g in group], "p", "r", "lo", "v")
+    keys = group + ["p"]
+    below = (
+        joined.filter(F.col("v") < F.col("lo"))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("below"))
+        .select(*[F.col(k).alias(f"_c_{k}") for k in keys], "below")
     )
-    below = joined.filter(F.col("v") < F.col("lo")).groupBy(*group, "p").agg(F.count("*").alias("below"))
     inside = joined.filter(F.col("v") >= F.col("lo"))
-    w = Window.partitionBy(*group, "p").orderBy("v")
+    w = Window.partitionBy(*keys).orderBy("v")
     ranked = inside.withColumn("k", F.row_number().over(w))
-    keys = group + ["p"]
-    picked = ranked.join(below, [ranked[k].eqNullSafe(below[k]) for k in keys], "left").select(
-        *[ranked[k].alias(k) for k in keys],
-        ranked["v"],
-        ranked["k"],
-        ranked["r"],
-        F.coalesce(below["below"], F.lit(0)).alias("below"),
+    picked = ranked.join(below, [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys], "left").select(
+        *keys, "v", "k", "r", F.coalesce(F.col("below"), F.lit(0)).alias("below")
     )
     return picked.filter(F.col("k") + F.col("below") == F.col("r")).select(
         *group, "p", F.col("v").alias(value)

@@ -32,7 +32,9 @@ def _filesystem(root: str):
 
     import pyarrow.fs as pafs
 
-    if "://" in root:
+    if root.startswith("file:"):
+        fs, base = pafs.LocalFileSystem(), "/" + urlparse(root).path.lstrip("/")
+    elif "://" in root:
         fs, base = pafs.FileSystem.from_uri(root)
     else:
         fs, base = pafs.LocalFileSystem(), os.path.abspath(root)
@@ -40,8 +42,8 @@ def _filesystem(root: str):
 
 
 def _root_path(root: str) -> str:
-    if "://" in root:
-        return urlparse(root).path.rstrip("/")
+    if root.startswith("file:") or "://" in root:
+        return "/" + urlparse(root).path.strip("/")
     import os
 
     return os.path.abspath(root).rstrip("/")
@@ -79,7 +81,11 @@ def list_tree(spark: SparkSession, root: str, fan_out_depth: int = 3) -> DataFra
 
         import pyarrow.fs as pafs
 
-        if "://" in root:
+        if root.startswith("file:"):
+            from urllib.parse import urlparse as _parse
+
+            wfs, wbase = pafs.LocalFileSystem(), "/" + _parse(root).path.lstrip("/")
+        elif "://" in root:
             wfs, wbase = pafs.FileSystem.from_uri(root)
         else:
             wfs, wbase = pafs.LocalFileSystem(), os.path.abspath(root)
@@ -112,7 +118,11 @@ def _read_files(root: str):
 
         import pyarrow.fs as pafs
 
-        if "://" in root:
+        if root.startswith("file:"):
+            from urllib.parse import urlparse as _parse
+
+            wfs, wbase = pafs.LocalFileSystem(), "/" + _parse(root).path.lstrip("/")
+        elif "://" in root:
             wfs, wbase = pafs.FileSystem.from_uri(root)
         else:
             wfs, wbase = pafs.LocalFileSystem(), os.path.abspath(root)
