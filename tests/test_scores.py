@@ -85,8 +85,8 @@ def test_thesis_example(spark):
 def test_vocabulary_spelling(spark, small, liang):
     voc = texts.hyphenate_vocabulary(spark, small).collect()
     assert voc
-    for r in voc[:2000]:
+    for r in voc:
         b = liang.breaks(r.word)
         assert r.pieces == len(b) + 1
-        assert r.hyphenated.replace("-", "") == r.word
-        assert r.hyphenated.count("-") == len(b)
+        cuts = [0, *b, len(r.word)]
+        assert r.hyphenated == "-".join(r.word[i:j] for i, j in zip(cuts, cuts[1:]))
