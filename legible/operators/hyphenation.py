@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legible.functions.text import words as split_words
-from legible.operators.sizing import broadcast_if_small
+from legible.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -131,10 +131,14 @@ class Hyphenator:
         params: HyphenationParams = DEFAULT_PARAMS,
     ):
         self.params = params
-        self.patterns = broadcast_if_small(patterns)
+        # Both tables are small and fixed; they are materialised once (cutting
+        # their lineage) and measured before being broadcast.
+        patterns = patterns.checkpoint()
+        exceptions = exceptions.checkpoint()
+        size = patterns.agg(F.count("*").alias("n"), F.max(F.length("letters")).alias("m")).first()
+        self.longest = int(size["m"] or 0)
+        self.patterns = F.broadcast(patterns) if size["n"] <= DEFAULT_BROADCAST_ROWS else patterns
         self.exceptions = broadcast_if_small(exceptions)
-        longest = patterns.agg(F.max(F.length("letters")).alias("m")).first()
-        self.longest = int(longest["m"] or 0) if longest else 0
 
     @classmethod
     def from_raw(cls, raw_patterns: DataFrame, raw_exceptions: DataFrame, params=DEFAULT_PARAMS):
@@ -147,9 +151,9 @@ class Hyphenator:
         ``min_len`` get no breaks; exception words get their own.
         """
         p = self.params
-        w = F.col(word)
-        n = F.length(w)
-        words = words.select(w.alias("w"))
+        # Materialised once: short words, exception words and pattern words
+        # below are three branches over the same vocabulary.
+        words = words.select(F.col(word).alias("w")).checkpoint()
         short = words.filter(F.length("w") < p.min_len)
         long_ = words.filter(F.length("w") >= p.min_len)
 
@@ -160,26 +164,22 @@ class Hyphenator:
         )
         pat_words = long_.join(self.exceptions, long_["w"] == self.exceptions["word"], "left_anti")
 
-        n = F.length("w")
-        L = self.longest
-        # The wrapped word is its own column: referenced inside the lambdas
-        # below, an expression would be rebuilt for every substring.
-        wrapped = F.col("wrapped")
-        subs = pat_words.withColumn("wrapped", F.concat(F.lit("."), F.col("w"), F.lit("."))).select(
+        L = max(self.longest, 1)
+        # Two plain generators (start, then length) keep substring extraction
+        # inside whole-stage codegen; the wrapped word is computed once per word.
+        starts = pat_words.select(
             "w",
-            n.alias("n"),
-            F.inline(
-                F.flatten(
-                    F.transform(
-                        F.sequence(F.lit(1), n + 2),
-                        lambda i: F.transform(
-                            F.sequence(F.lit(1), F.least(F.lit(max(L, 1)), n + 3 - i)),
-                            lambda ln: F.struct(i.alias("i"), F.substring(wrapped, i, ln).alias("s")),
-                        ),
-                    )
-                )
-            ),
+            F.length("w").alias("n"),
+            F.concat(F.lit("."), F.col("w"), F.lit(".")).alias("wrapped"),
+        ).select("w", "n", "wrapped", F.explode(F.sequence(F.lit(1), F.col("n") + 2)).alias("i"))
+        spans = starts.select(
+            "w",
+            "n",
+            "wrapped",
+            "i",
+            F.explode(F.sequence(F.lit(1), F.least(F.lit(L), F.col("n") + 3 - F.col("i")))).alias("ln"),
         )
+        subs = spans.select("w", "n", "i", F.expr("substring(wrapped, i, ln)").alias("s"))
         votes = subs.join(self.patterns, subs["s"] == self.patterns["letters"], "inner").select(
             "w", "n", (F.col("i") + F.col("pos") - 2).alias("k"), "level"
         )
@@ -266,7 +266,9 @@ def syllables_per_text(
     per_text = texts.select(F.col(key), *(carry or []), long_words.alias("_long_words"))
     keep = [c for c in per_text.columns if c != "_long_words"]
     occ = per_text.select(*keep, F.explode_outer("_long_words").alias("w"))
-    per = occ.groupBy(*keep, "w").agg(F.count("*").alias("occurrences"))
+    # Written once to the checkpoint folder: both the vocabulary and the
+    # final join read it, so the texts are scanned and tokenised only once.
+    per = occ.groupBy(*keep, "w").agg(F.count("*").alias("occurrences")).checkpoint()
     vocab = per.filter(F.col("w").isNotNull()).select("w").distinct()
     counted = hyphenator.breaks(vocab).filter(F.col("breaks") > 0)
     joined = per.join(counted, "w", "left")

@@ -22,6 +22,18 @@ SCORE_COLUMNS = [
 ]
 
 
+def spread(texts: DataFrame) -> DataFrame:
+    """Spread a text table that arrives in fewer splits than there are cores.
+
+    A large corpus is read in many splits and is left alone; a small one
+    (a few big row groups) would otherwise tokenise on a handful of cores.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    if texts.rdd.getNumPartitions() >= cores:
+        return texts
+    return texts.repartition(cores * 2)
+
+
 def sentence_counts(texts: DataFrame, key: str = "path", value: str = "value") -> DataFrame:
     return texts.select(key, text.sentence_count(value).alias("sentence_count"))
 
@@ -53,7 +65,7 @@ def score_texts(
 ) -> DataFrame:
     """Sentence, word and syllable counts with grade level and reading ease."""
     counted = syllables_per_text(
-        texts,
+        spread(texts),
         hyphenator,
         key=key,
         text=value,

@@ -65,7 +65,9 @@ class BookScores:
         if strip:
             scored_texts = strip_boilerplate(texts).select("path", F.col("body").alias("value"))
         self.file_scores = score_chosen_files(scored_texts, self.choice, hyph)
-        self.scores = cat.scored_books(self.choice, self.file_scores, by_language=by_language)
+        # One small row per book: materialised once so every report over it
+        # reuses the scoring instead of recomputing it.
+        self.scores = cat.scored_books(self.choice, self.file_scores, by_language=by_language).checkpoint()
 
 
 def _plan(spark: SparkSession, root: str, **kw) -> BookScores:
