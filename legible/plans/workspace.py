@@ -39,22 +39,11 @@ def overwrite_parquet(df: DataFrame, path: str) -> DataFrame:
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace a table that ``df`` may itself read from.
 
-    The new rows go to a fresh sibling folder first, then the old folder is
-    removed and the new one moved into its place.
+    The new rows are first checkpointed (materialised under the checkpoint
+    folder, which cuts their lineage back to the old table); Spark's
+    overwrite then replaces the table from that copy.
     """
-    import uuid
-
-    import pyarrow.fs as pafs
-
-    from legible.sources.files import _filesystem
-
-    staging = f"{path.rstrip('/')}.__next-{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(staging)
-    fs, target = _filesystem(path)
-    _, staged = _filesystem(staging)
-    if fs.get_file_info(target).type != pafs.FileType.NotFound:
-        fs.delete_dir(target)
-    fs.move(staged, target)
+    df.checkpoint().write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

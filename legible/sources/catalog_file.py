@@ -2,7 +2,8 @@
 
 Downstream tools expect exactly one file, so the write goes through one
 task (``coalesce(1)``) into a fresh staging folder next to the destination,
-and the single part file is then moved into place. The catalog has one row
+and the single part file is then moved onto the destination, replacing the
+previous file. The catalog has one row
 per book file -- a few hundred bytes each -- so this is the one deliberate
 single-writer step; nothing passes through the Spark driver.
 
@@ -65,8 +66,7 @@ def write_catalog_tsv(df: DataFrame, dest_file: str) -> str:
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
     _, target = _filesystem(dest_file)
-    if fs.get_file_info(target).type != pafs.FileType.NotFound:
-        fs.delete_file(target)
+    # Moving onto the old file replaces it; the staging folder is this run's own.
     fs.move(parts[0], target)
     fs.delete_dir(staged)
     return dest_file
