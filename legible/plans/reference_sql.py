@@ -250,6 +250,154 @@ WITH h AS (SELECT path, sha256(value) AS h FROM book_texts),
 g AS (SELECT h, min(path) AS group_path, CAST(count(*) AS INTEGER) AS group_size FROM h GROUP BY h HAVING count(*) > 1)
 SELECT path, group_path, group_size FROM h JOIN g USING (h)"""
 
+_BOOKS_CTE = r"""
+rd AS (SELECT c.book_id AS id, c.location, s.* EXCLUDE (path) FROM choice c JOIN scored s ON s.path = c.location),
+named AS (
+  SELECT book_id, location, book_title, author,
+         row_number() OVER (PARTITION BY book_id, location ORDER BY book_title NULLS FIRST, author NULLS FIRST) AS r
+  FROM dimension
+),
+bbd AS (
+  SELECT rd.id, n.book_title, n.author, rd.location, rd.grade_level, rd.reading_ease
+  FROM rd LEFT JOIN named n ON n.book_id = rd.id AND n.location = rd.location AND n.r = 1
+)"""
+
+_BOOKS = f"{_SCORING}, {_DIMENSION_CTE}, {_BOOKS_CTE}"
+
+BOOKS_BY_DIFFICULTY_SQL = f"WITH {_BOOKS}\nSELECT * FROM bbd"
+
+AUTHOR_DIFFICULTY_SQL = f"""WITH {_BOOKS}
+SELECT author, count(id) AS books, avg(grade_level) AS mean_grade_level, min(grade_level) AS min_grade_level,
+       max(grade_level) AS max_grade_level, avg(reading_ease) AS mean_reading_ease
+FROM bbd GROUP BY author"""
+
+HARDEST_BOOKS_PER_AUTHOR_SQL = f"""WITH {_BOOKS},
+ranked AS (
+  SELECT author, id, book_title, grade_level,
+         row_number() OVER (PARTITION BY author ORDER BY grade_level DESC, TRY_CAST(id AS DECIMAL(38,0)), id) AS rank
+  FROM bbd
+)
+SELECT author, CAST(rank AS INTEGER) AS rank, id, book_title, grade_level FROM ranked WHERE rank <= 3"""
+
+BOOKS_FOR_READING_LEVEL_SQL = f"""WITH {_BOOKS}
+SELECT CAST(row_number() OVER (ORDER BY reading_ease DESC, TRY_CAST(id AS DECIMAL(38,0)), id) AS INTEGER) AS position,
+       id, book_title, author, grade_level, reading_ease
+FROM bbd WHERE grade_level >= 5.0 AND grade_level < 8.0"""
+
+TEXTBOOK_SCORES_SQL = f"""WITH {_SCORING}
+SELECT path, grade_level,
+       206.835::DOUBLE - 1.015::DOUBLE * word_count / sentence_count - 84.6::DOUBLE * syllables_count / word_count
+         AS reading_ease
+FROM scored"""
+
+WORD_TOKENS_SQL = r"""
+SELECT path, CAST(generate_subscripts(string_split(value, ' '), 1) AS INTEGER) AS position,
+       unnest(string_split(value, ' ')) AS token
+FROM book_texts"""
+
+WORD_SYLLABLES_SQL = f"""WITH {PATTERNS_CTE}, {EXCEPTIONS_CTE}, {VOCABULARY_CTE},
+tokens AS (SELECT DISTINCT token FROM occurrences)
+SELECT t.token, CAST(1 + coalesce(b.breaks, 0) AS INTEGER) AS syllables
+FROM tokens t LEFT JOIN breaks b ON lower(t.token) = b.w"""
+
+VALIDATE_TEXTS_SQL = r"""
+WITH c AS (
+  SELECT path, CAST(length(value) AS BIGINT) AS chars, starts_with(value, chr(65279)) AS has_bom,
+         CAST(length(value) - length(replace(value, chr(65533), '')) AS BIGINT) AS replacement_chars,
+         CAST((length(value) - length(replace(value, chr(13) || chr(10), ''))) // 2 AS BIGINT) AS crlf
+  FROM book_texts
+)
+SELECT path, chars, chars = 0 AS is_empty, has_bom, replacement_chars, crlf,
+       CASE WHEN chars = 0 THEN 'empty' WHEN replacement_chars > 0 THEN 'bad_encoding' END AS issue
+FROM c"""
+
+VALIDATE_RAW_CATALOG_SQL = r"""
+WITH raw AS (
+  SELECT nullif(title, 'None') AS title, nullif(author, 'None') AS author,
+         nullif(author_wiki, 'None') AS author_wiki, nullif(language, 'None') AS language,
+         nullif(weblink, 'None') AS weblink, nullif(id, 'None') AS id, nullif(_url, 'None') AS _url
+  FROM catalog_rows
+),
+x AS (SELECT *, split_part(regexp_extract(_url, '[^/]*$'), '.', 1) AS stem FROM raw)
+SELECT title, author, author_wiki, language, weblink, id, _url,
+       CASE WHEN regexp_matches(id, '^[0-9]+$') THEN TRY_CAST(id AS BIGINT) END AS book_id,
+       CASE WHEN id IS NULL OR NOT regexp_matches(id, '^[0-9]+$') THEN 'bad_id'
+            WHEN _url IS NULL OR NOT starts_with(_url, './data/books/') THEN 'bad_url'
+            WHEN NOT regexp_matches(stem, '^[0-9]+$')
+                 OR TRY_CAST(stem AS DECIMAL(38,0)) <> TRY_CAST(id AS DECIMAL(38,0)) THEN 'id_mismatch'
+       END AS issue
+FROM x"""
+
+ENCODING_VARIANT_MISMATCH_SQL = r"""
+WITH named AS (
+  SELECT path, value, regexp_extract(path, '^(.*/)[^/]*$', 1) AS dir, regexp_extract(path, '[^/]*$') AS name
+  FROM book_texts
+),
+m AS (SELECT dir, regexp_extract(name, '^([0-9]+)\.txt$', 1) AS n, path, value FROM named
+      WHERE regexp_matches(name, '^[0-9]+\.txt$')),
+v AS (SELECT dir, regexp_extract(name, '^([0-9]+)-8\.txt$', 1) AS n, path, value FROM named
+      WHERE regexp_matches(name, '^[0-9]+-8\.txt$'))
+SELECT m.path AS main_path, v.path AS variant_path,
+       CAST(length(v.value) - length(replace(v.value, chr(65533), '')) AS BIGINT) AS replacement_chars,
+       CAST(length(v.value) - length(m.value) AS BIGINT) AS length_diff
+FROM m JOIN v USING (dir, n) WHERE m.value <> v.value"""
+
+TOP_WORDS_SQL = r"""
+WITH t AS (SELECT lower(unnest(string_split(value, ' '))) AS token FROM book_texts),
+c AS (SELECT token, count(*) AS occurrences FROM t WHERE token <> '' GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, token) AS INTEGER) AS rank, token, occurrences
+FROM c ORDER BY occurrences DESC, token LIMIT 100"""
+
+_MULTI_DIMENSION_CTE = _DIMENSION_CTE.replace("FROM raw WHERE language = 'en'", "FROM raw WHERE language IN ('en', 'fr', 'de')").replace(
+    """locs AS (SELECT DISTINCT book_id, location FROM dimension),
+choice AS (
+  SELECT l.book_id,
+         arg_min(l.location, (contains(l.location, '/old/'), l.location)) AS location,
+         (SELECT count(*) FROM locs x WHERE x.book_id IS NOT DISTINCT FROM l.book_id) AS files
+  FROM locs l WHERE l.location IN (SELECT path FROM book_texts)
+  GROUP BY l.book_id
+)""",
+    """locs AS (SELECT DISTINCT book_id, language, location FROM dimension),
+choice AS (
+  SELECT l.book_id, l.language,
+         arg_min(l.location, (contains(l.location, '/old/'), l.location)) AS location
+  FROM locs l WHERE l.location IN (SELECT path FROM book_texts)
+  GROUP BY l.book_id, l.language
+)""",
+)
+
+MULTILINGUAL_SCORES_SQL = f"""WITH {_SCORING}, {_MULTI_DIMENSION_CTE}
+SELECT c.book_id AS id, c.language, s.sentence_count, s.word_count, s.syllables_count, s.grade_level, s.reading_ease
+FROM choice c JOIN scored s ON s.path = c.location"""
+
+LANGUAGE_DIFFICULTY_SQL = f"""WITH {_SCORING}, {_MULTI_DIMENSION_CTE},
+ms AS (SELECT c.language, s.grade_level, s.reading_ease FROM choice c JOIN scored s ON s.path = c.location),
+ranked AS (SELECT language, grade_level, row_number() OVER (PARTITION BY language ORDER BY grade_level) AS r,
+                  count(*) OVER (PARTITION BY language) AS n FROM ms)
+SELECT m.language, count(*) AS books, avg(m.grade_level) AS mean_grade_level, avg(m.reading_ease) AS mean_reading_ease,
+       (SELECT grade_level FROM ranked r WHERE r.language IS NOT DISTINCT FROM m.language AND r.r = ceil(0.5 * r.n))
+         AS median_grade_level
+FROM ms m GROUP BY m.language"""
+
+_DEV_ROWS_CTE = r"""
+raw AS (
+  SELECT * FROM (
+    SELECT nullif(title, 'None') AS title, nullif(author, 'None') AS author,
+           nullif(author_wiki, 'None') AS author_wiki, nullif(language, 'None') AS language,
+           nullif(weblink, 'None') AS weblink, nullif(id, 'None') AS id, nullif(_url, 'None') AS _url
+    FROM catalog_rows
+  )
+  ORDER BY CASE WHEN regexp_matches(id, '^[0-9]+$') THEN TRY_CAST(id AS DECIMAL(38,0)) END NULLS LAST,
+           _url NULLS FIRST, title NULLS FIRST
+  LIMIT 20
+),"""
+
+# The development run: the scoring job over the first 20 raw catalog rows.
+DEV_READING_DIFFICULTY_SQL = f"""WITH {_SCORING}, {_DEV_ROWS_CTE}
+{_DIMENSION_CTE.split("),", 1)[1]}
+SELECT c.book_id AS id, s.sentence_count, s.word_count, s.syllables_count, s.grade_level, s.reading_ease
+FROM choice c JOIN scored s ON s.path = c.location"""
+
 ORACLES: dict[str, str] = {
     "score_texts": SCORE_TEXTS_SQL,
     "sentence_counts": SENTENCE_COUNTS_SQL,
@@ -274,4 +422,18 @@ ORACLES: dict[str, str] = {
     "mirror_sync_plan": MIRROR_SYNC_PLAN_SQL,
     "duplicate_book_files": DUPLICATE_BOOK_FILES_SQL,
     "identical_texts": IDENTICAL_TEXTS_SQL,
+    "books_by_difficulty": BOOKS_BY_DIFFICULTY_SQL,
+    "author_difficulty": AUTHOR_DIFFICULTY_SQL,
+    "hardest_books_per_author": HARDEST_BOOKS_PER_AUTHOR_SQL,
+    "books_for_reading_level": BOOKS_FOR_READING_LEVEL_SQL,
+    "textbook_scores": TEXTBOOK_SCORES_SQL,
+    "word_tokens": WORD_TOKENS_SQL,
+    "word_syllables": WORD_SYLLABLES_SQL,
+    "validate_texts": VALIDATE_TEXTS_SQL,
+    "validate_raw_catalog": VALIDATE_RAW_CATALOG_SQL,
+    "encoding_variant_mismatch": ENCODING_VARIANT_MISMATCH_SQL,
+    "top_words": TOP_WORDS_SQL,
+    "multilingual_scores": MULTILINGUAL_SCORES_SQL,
+    "language_difficulty": LANGUAGE_DIFFICULTY_SQL,
+    "dev_reading_difficulty": DEV_READING_DIFFICULTY_SQL,
 }
