@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from legible.functions import paths
 from legible.functions.text import count_occurrences
+from legible.operators.lineage import materialize
 
 REPLACEMENT_CHAR = "�"
 BOM = "﻿"
@@ -157,19 +158,21 @@ def near_duplicate_texts(
     k = bands * rows
     tok = texts.select("path", shingle_tokens(F.col("value")).alias("toks"))
     sh = tok.select("path", shingle_hashes("toks").alias("s")).filter(F.size("s") > 0)
-    sh = sh.withColumn("set_h", F.xxhash64(F.array_sort("s"))).checkpoint()
+    sh = materialize(sh.withColumn("set_h", F.xxhash64(F.array_sort("s"))))
     reps = sh.groupBy("set_h").agg(F.min("path").alias("rep"))
     rep_sets = sh.join(reps, "set_h").filter(F.col("path") == F.col("rep")).select("rep", "s")
     sig = rep_sets.select("rep", _minhash_udf(k)(F.col("s")).alias("mh"))
-    banded = sig.select(
-        "rep",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.xxhash64(F.slice("mh", b * rows + 1, rows)),
-            )
-        ).alias("band", "key"),
-    ).checkpoint()
+    banded = materialize(
+        sig.select(
+            "rep",
+            F.posexplode(
+                F.transform(
+                    F.sequence(F.lit(0), F.lit(bands - 1)),
+                    lambda b: F.xxhash64(F.slice("mh", b * rows + 1, rows)),
+                )
+            ).alias("band", "key"),
+        )
+    )
     a = banded.select(F.col("rep").alias("rep_a"), "band", "key")
     b = banded.select(F.col("rep").alias("rep_b"), "band", "key")
     cand = a.join(b, ["band", "key"]).filter(F.col("rep_a") < F.col("rep_b")).select("rep_a", "rep_b").distinct()
@@ -223,7 +226,7 @@ def connected_components(
     e = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     e = e.filter(F.col("src") != F.col("dst")).distinct()
     if checkpoint:
-        e = e.checkpoint()
+        e = materialize(e)
     labels = nodes.select("id").distinct().withColumn("label", F.col("id"))
     for _ in range(max_rounds):
         offers = e.join(labels.select(F.col("id").alias("src"), "label"), "src").select(
@@ -235,7 +238,7 @@ def connected_components(
             .agg(F.min("label").alias("label"))
         )
         if checkpoint:
-            new = new.checkpoint()
+            new = materialize(new)
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(
             F.col("label") != F.col("old")
         ).limit(1).count()

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from legible.functions.text import words as split_words
 from legible.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from legible.operators.lineage import materialize
 
 
 @dataclass(frozen=True)
@@ -133,8 +134,8 @@ class Hyphenator:
         self.params = params
         # Both tables are small and fixed; they are materialised once (cutting
         # their lineage) and measured before being broadcast.
-        patterns = patterns.checkpoint()
-        exceptions = exceptions.checkpoint()
+        patterns = materialize(patterns)
+        exceptions = materialize(exceptions)
         size = patterns.agg(F.count("*").alias("n"), F.max(F.length("letters")).alias("m")).first()
         self.longest = int(size["m"] or 0)
         self.patterns = F.broadcast(patterns) if size["n"] <= DEFAULT_BROADCAST_ROWS else patterns
@@ -153,7 +154,7 @@ class Hyphenator:
         p = self.params
         # Materialised once: short words, exception words and pattern words
         # below are three branches over the same vocabulary.
-        words = words.select(F.col(word).alias("w")).checkpoint()
+        words = materialize(words.select(F.col(word).alias("w")))
         short = words.filter(F.length("w") < p.min_len)
         long_ = words.filter(F.length("w") >= p.min_len)
 
@@ -242,17 +243,23 @@ def syllables_per_text(
     key: str = "path",
     text: str = "value",
     carry: list[Column] | None = None,
+    max_broadcast_words: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Total syllables of each text over all its word occurrences.
 
     Every occurrence counts ``1 + breaks(lower(token))``, so the total is the
-    word count plus the breaks of the long words. Only long words are exploded:
-    they are first counted per ``(text, word)`` (map-side partial aggregation),
-    the distinct words are hyphenated once, and the break counts are joined
-    back on the word (AQE splits the partitions of very frequent words).
-
-    ``carry`` are extra per-text columns computed in the same scan of the
-    text (e.g. sentence and word counts), so the text is read once.
+    word count plus the breaks of the long words. The distinct long words are
+    hyphenated once. Then, depending on the measured size of the words that
+    have breaks:
+
+    * at most ``max_broadcast_words``: that table is broadcast and every text
+      adds up its own words' breaks map-side -- no shuffle of words at all;
+    * more: occurrences are first counted per ``(text, word)`` (map-side
+      partial aggregation), written once, and joined to the break counts on
+      the word (AQE splits the partitions of very frequent words).
+
+    ``carry`` are extra per-text columns computed in the same projection as
+    the word list (e.g. sentence and word counts).
     Returns ``key``, the carried columns and ``breaks_total``.
     """
     p = hyphenator.params
@@ -265,12 +272,17 @@ def syllables_per_text(
     # per exploded word, and keep the whole text on every exploded row.
     per_text = texts.select(F.col(key), *(carry or []), long_words.alias("_long_words"))
     keep = [c for c in per_text.columns if c != "_long_words"]
+    vocab = per_text.select(F.explode("_long_words").alias("w")).distinct()
+    counted = materialize(hyphenator.breaks(vocab).filter(F.col("breaks") > 0).select("w", "breaks"))
+    if counted.limit(max_broadcast_words + 1).count() <= max_broadcast_words:
+        occ = per_text.select(*keep, F.explode_outer("_long_words").alias("w"))
+        joined = occ.join(F.broadcast(counted), "w", "left")
+        return joined.groupBy(*keep).agg(
+            F.coalesce(F.sum("breaks"), F.lit(0)).cast("long").alias("breaks_total")
+        )
     occ = per_text.select(*keep, F.explode_outer("_long_words").alias("w"))
-    # Written once to the checkpoint folder: both the vocabulary and the
-    # final join read it, so the texts are scanned and tokenised only once.
-    per = occ.groupBy(*keep, "w").agg(F.count("*").alias("occurrences")).checkpoint()
-    vocab = per.filter(F.col("w").isNotNull()).select("w").distinct()
-    counted = hyphenator.breaks(vocab).filter(F.col("breaks") > 0)
+    # Written once to the checkpoint folder before the join reads it.
+    per = materialize(occ.groupBy(*keep, "w").agg(F.count("*").alias("occurrences")))
     joined = per.join(counted, "w", "left")
     return joined.groupBy(*keep).agg(
         F.coalesce(F.sum(F.col("occurrences") * F.col("breaks")), F.lit(0)).cast("long").alias(

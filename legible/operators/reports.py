@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legible.operators.stats import exact_percentiles, with_total
+from legible.operators.stats import exact_percentiles, global_row_number, top_k_per_group, with_total
 
 PERCENTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
@@ -89,15 +89,12 @@ def _id_number(col: str = "id"):
 def hardest_per_author(books: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` highest grade levels of every author, ties by numeric id.
 
-    The ranking is a window per author, so a prolific author's books sit in
-    one partition; the rows are a few numbers each, which keeps that bounded
-    by the author's book count, not by text size.
+    Authors such as "Various" hold a large share of all books, so the ranking
+    is split: salted slices of each author keep their own top ``k`` first.
     """
-    w = Window.partitionBy("author").orderBy(F.desc("grade_level"), _id_number().asc(), F.col("id").asc())
-    ranked = books.withColumn("rank", F.row_number().over(w))
-    return ranked.filter(F.col("rank") <= k).select(
-        "author", F.col("rank").cast("int").alias("rank"), "id", "book_title", "grade_level"
-    )
+    order = [F.desc("grade_level"), _id_number().asc(), F.col("id").asc()]
+    ranked = top_k_per_group(books, ["author"], order, k)
+    return ranked.select("author", F.col("rank").cast("int").alias("rank"), "id", "book_title", "grade_level")
 
 
 def grade_bands(scores: DataFrame) -> DataFrame:
@@ -113,13 +110,13 @@ def grade_bands(scores: DataFrame) -> DataFrame:
 def for_reading_level(books: DataFrame, lo: float = 5.0, hi: float = 8.0) -> DataFrame:
     """Books with ``lo <= grade_level < hi``, easiest (highest reading ease) first.
 
-    The result is bounded by the catalogue, not the corpus; the ordering is a
-    global window over this already-filtered set.
+    Positions are numbered over range partitions, never in a single task.
     """
     sel = books.filter((F.col("grade_level") >= lo) & (F.col("grade_level") < hi))
-    w = Window.orderBy(F.desc("reading_ease"), _id_number().asc(), F.col("id").asc())
-    return sel.select(
-        F.row_number().over(w).cast("int").alias("position"),
+    order = [F.desc("reading_ease"), _id_number().asc(), F.col("id").asc()]
+    numbered = global_row_number(sel, order, "position")
+    return numbered.select(
+        "position",
         "id",
         "book_title",
         "author",

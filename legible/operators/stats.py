@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from legible.operators.lineage import materialize
 
 ACCURACY = 10_000
 
@@ -95,3 +96,46 @@ def with_total(df: DataFrame, total: Column, name: str) -> DataFrame:
     """Attach a single global aggregate to every row through a one-row broadcast join."""
     t = df.agg(total.alias(name)).withColumn("_one", F.lit(1))
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(t), "_one").drop("_one")
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number", parts: int | None = None) -> DataFrame:
+    """Number rows 1..n in ``order`` without pulling them into one task.
+
+    Rows are range-partitioned on the sort keys (partition ``i`` holds only
+    keys below those of partition ``i + 1``), numbered inside each partition,
+    and shifted by the row counts of the partitions before it. Only the
+    per-partition counts -- one row per partition -- are combined globally.
+    ``order`` must make rows unique (end it with a key).
+    """
+    n_parts = parts or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(ranged)
+    counts = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
+    offsets = counts.select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+    )
+    local = ranged.withColumn("_k", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    return (
+        local.join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_k")).cast("int"))
+        .drop("_part", "_k", "_off")
+    )
+
+
+def top_k_per_group(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, name: str = "rank", salts: int = 32
+) -> DataFrame:
+    """The first ``k`` rows of every group in ``order``, with their rank.
+
+    A hot group is split: each of ``salts`` slices keeps only its own top
+    ``k``, and the final ranking sees at most ``k * salts`` rows per group.
+    ``order`` must make rows unique within a group.
+    """
+    salt = F.pmod(F.xxhash64(*[c for c in df.columns]), F.lit(salts))
+    first = df.withColumn("_salt", salt).withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*order))
+    )
+    survivors = first.filter(F.col("_r") <= k).drop("_salt", "_r")
+    ranked = survivors.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.filter(F.col(name) <= k)

@@ -21,6 +21,7 @@ from legible.operators.sizing import DEFAULT_BROADCAST_ROWS
 from legible.plans import workspace
 from legible.plans.texts import hyphenator
 from legible.sources import tables
+from legible.operators.lineage import materialize
 
 ENGLISH = ("en",)
 MULTILINGUAL = ("en", "fr", "de")
@@ -67,7 +68,7 @@ class BookScores:
         self.file_scores = score_chosen_files(scored_texts, self.choice, hyph)
         # One small row per book: materialised once so every report over it
         # reuses the scoring instead of recomputing it.
-        self.scores = cat.scored_books(self.choice, self.file_scores, by_language=by_language).checkpoint()
+        self.scores = materialize(cat.scored_books(self.choice, self.file_scores, by_language=by_language))
 
 
 def _plan(spark: SparkSession, root: str, **kw) -> BookScores:
@@ -95,13 +96,15 @@ def run_reading_difficulty(
     hyph,
     out_dir: str,
     languages: Sequence[str] = ENGLISH,
+    catalog_partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Write ``catalog`` and ``reading_difficulty`` under ``out_dir``; return the facts.
 
     Both writes overwrite, so rerunning after a stop leaves the same tables.
+    ``register_results(spark, out_dir)`` then exposes both to Spark SQL.
     """
     plan = BookScores(raw, texts, hyph, languages)
-    workspace.overwrite_parquet(plan.dimension, f"{out_dir}/catalog")
+    workspace.overwrite_parquet(plan.dimension, f"{out_dir}/catalog", catalog_partition_by)
     return workspace.overwrite_parquet(plan.scores, f"{out_dir}/reading_difficulty")
 
 

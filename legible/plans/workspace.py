@@ -9,6 +9,7 @@ says so.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from legible.operators.lineage import materialize
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,12 +28,17 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "tables", *parts])
 
 
-def overwrite_parquet(df: DataFrame, path: str) -> DataFrame:
+def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a reader of it.
 
     Overwrite is idempotent: a rerun after a stop rewrites the same rows.
+    ``partition_by`` (e.g. ``["language"]``) lays the table out for partition
+    pruning; use it only for low-cardinality columns.
     """
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -43,7 +49,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     folder, which cuts their lineage back to the old table); Spark's
     overwrite then replaces the table from that copy.
     """
-    df.checkpoint().write.mode("overwrite").parquet(path)
+    materialize(df).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

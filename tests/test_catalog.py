@@ -127,3 +127,22 @@ def test_diff_statuses(spark):
         "./gone": ("removed", []),
         "./new": ("added", []),
     }
+
+
+def test_results_are_queryable_with_sql(spark, small, scratch):
+    from legible.plans.books import run_reading_difficulty
+    from legible.plans.texts import hyphenator
+    from legible.sources import tables
+    from legible.sources.results import register_results
+
+    out = os.path.join(scratch, "published")
+    facts = run_reading_difficulty(
+        spark, tables.catalog_rows(spark, small), tables.book_texts(spark, small), hyphenator(spark, small), out,
+        catalog_partition_by=["language"],
+    )
+    register_results(spark, out)
+    joined = spark.sql(
+        "SELECT r.id, c.book_title FROM reading_difficulty r JOIN catalog c ON r.id = c.book_id"
+    )
+    assert joined.select("id").distinct().count() == facts.count()
+    assert os.path.isdir(os.path.join(out, "catalog", "language=en"))

@@ -24,7 +24,7 @@ def test_scoring_runs_without_python_and_broadcasts_patterns(spark, small):
 def test_scoring_scans_the_text_column_once(spark, small):
     plan = _executed(texts.score_texts(spark, small))
     scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "book_texts" in ln]
-    # The per-(text, word) counts are checkpointed, so only their own plan read the texts.
+    # The vocabulary is hyphenated and checkpointed on its own, so the scoring plan reads the texts once.
     assert len(scans) <= 1
 
 

@@ -88,3 +88,30 @@ def test_near_duplicates_against_all_pairs(spark, small):
     assert len(found) >= 0.95 * len(truth)
     for p in found:
         assert got[p] == pytest.approx(truth[p])
+
+
+def test_global_row_number_matches_sort(spark):
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(11)
+    rows = [(f"k{i}", float(rnd.randint(0, 30))) for i in range(500)]
+    df = spark.createDataFrame(rows, "id string, x double")
+    got = {r.id: r.n for r in stats.global_row_number(df, [F.desc("x"), F.col("id")], "n", parts=7).collect()}
+    want = {k: i + 1 for i, (k, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    assert got == want
+
+
+def test_top_k_per_group_with_a_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(5)
+    # One made-up group holds most rows, as a prolific author would.
+    rows = [("hot" if rnd.random() < 0.8 else f"g{rnd.randint(0, 5)}", f"id{i}", float(rnd.randint(0, 50))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, id string, x double")
+    got = {(r.g, r.rank): r.id for r in stats.top_k_per_group(df, ["g"], [F.desc("x"), F.col("id")], 3).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        top = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:3]
+        for i, r in enumerate(top):
+            want[(g, i + 1)] = r[1]
+    assert got == want
