@@ -7,7 +7,8 @@ so that a restart after a stop loses and repeats nothing:
 * appends go through ``foreachBatch`` into one folder per batch id, written
   with ``overwrite`` -- a batch replayed after a crash replaces its own
   output instead of adding a copy;
-* keyed outputs skip keys already present in earlier batches;
+* keyed outputs drop keys seen in earlier batches with ``dropDuplicates``,
+  whose state is kept in the checkpoint (one small row per key);
 * running counts are kept as streaming aggregation state and rewritten whole
   each batch (the key space is one row per week, so the table stays small).
 
@@ -45,24 +46,11 @@ def run_until_done(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _existing_keys(spark: SparkSession, out: str, key: str, batch_id: int) -> DataFrame | None:
-    try:
-        prior = spark.read.parquet(out)
-    except Exception:
-        return None
-    if "batch" in prior.columns:
-        prior = prior.filter(F.col("batch") != batch_id)
-    return prior.select(key)
+def _write_batch(out: str, transform: Callable[[DataFrame], DataFrame]):
+    """Write each micro-batch to its own folder; a replayed batch overwrites itself."""
 
-
-def _append_new_keys(out: str, key: str, transform: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = transform(batch.dropDuplicates([key]))
-        seen = _existing_keys(spark, out, key, batch_id)
-        if seen is not None:
-            rows = rows.join(seen, key, "left_anti")
-        rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        transform(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     return write
 
@@ -71,9 +59,10 @@ def score_text_stream(
     spark: SparkSession, folder: str, hyph, out: str, checkpoint: str, max_files: int = MAX_FILES_PER_TRIGGER
 ) -> StreamingQuery:
     """Score text files as they land; each path is written once."""
-    texts = table_stream(spark, folder, "book_texts", max_files)
+    # The key state lives in the checkpoint: a path seen in any earlier batch is dropped.
+    texts = table_stream(spark, folder, "book_texts", max_files).dropDuplicates(["path"])
     return (
-        texts.writeStream.foreachBatch(_append_new_keys(out, "path", lambda b: scoring.score_texts(b, hyph)))
+        texts.writeStream.foreachBatch(_write_batch(out, lambda b: scoring.score_texts(b, hyph)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -84,16 +73,12 @@ def catalog_record_stream(
     spark: SparkSession, folder: str, out: str, rejects: str, checkpoint: str, max_files: int = MAX_FILES_PER_TRIGGER
 ) -> StreamingQuery:
     """Parse RDF records as they land; malformed ones also go to a reject table."""
-    records = table_stream(spark, folder, "rdf_files", max_files)
+    records = table_stream(spark, folder, "rdf_files", max_files).dropDuplicates(["path"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        parsed = rdf.records_table(batch.dropDuplicates(["path"]))
-        seen = _existing_keys(spark_, out, "path", batch_id)
-        if seen is not None:
-            parsed = parsed.join(seen, "path", "left_anti")
-        parsed.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        written = spark_.read.parquet(f"{out}/batch={batch_id}").drop("batch")
+        rdf.records_table(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        written = spark_.read.parquet(f"{out}/batch={batch_id}")
         written.filter(~F.col("well_formed")).select("path", "id").write.mode("overwrite").parquet(
             f"{rejects}/batch={batch_id}"
         )
@@ -118,14 +103,14 @@ def mirror_change_stream(
 
     A stream-static left join: the local listing is read fresh by each batch.
     """
-    upstream = table_stream(spark, folder, "mirror_listing", max_files)
+    upstream = table_stream(spark, folder, "mirror_listing", max_files).dropDuplicates(["path"])
 
     def classify(batch: DataFrame) -> DataFrame:
         plan = manifests.sync_plan(batch, local)
         return plan.filter(F.col("status") != "deleted")
 
     return (
-        upstream.writeStream.foreachBatch(_append_new_keys(out, "path", classify))
+        upstream.writeStream.foreachBatch(_write_batch(out, classify))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
