@@ -203,3 +203,26 @@ def volume_groups(spark: SparkSession, root: str) -> DataFrame:
         texts, members.select(F.col("path").alias("location")), hyphenator(spark, root)
     )
     return volumes.score_volume_groups(members, file_scores)
+
+
+def run_reading_difficulty_on_files(
+    spark: SparkSession,
+    catalog_file: str,
+    tree_root: str,
+    hyph,
+    out_dir: str,
+    languages: Sequence[str] = ENGLISH,
+) -> DataFrame:
+    """The scoring job over raw files: a catalog TSV and a tree of book texts.
+
+    ``catalog_file`` is a raw catalog written by ``build_catalog`` (or in the
+    older style with ``'None'`` for missing values); ``tree_root`` holds the
+    ``./data/books/...`` tree its locations point into. The texts are read
+    whole from the tree and the same plan as ``run_reading_difficulty`` runs.
+    """
+    from legible.sources.catalog_file import read_catalog_tsv
+    from legible.sources.files import read_whole_texts
+
+    raw = read_catalog_tsv(spark, catalog_file)
+    texts = read_whole_texts(spark, tree_root)
+    return run_reading_difficulty(spark, raw, texts, hyph, out_dir, languages)
