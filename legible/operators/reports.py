@@ -165,3 +165,17 @@ def language_difficulty(scores: DataFrame) -> DataFrame:
     return means.join(med, F.col("language").eqNullSafe(F.col("_language")), "left").select(
         "language", "books", "mean_grade_level", "mean_reading_ease", "median_grade_level"
     )
+
+
+def decade_difficulty(scores: DataFrame, records: DataFrame) -> DataFrame:
+    """Mean difficulty per decade of first issue (from the metadata's issued date)."""
+    issued = records.filter(F.col("well_formed") & F.col("issued").isNotNull()).select(
+        F.col("id").cast("string").alias("id"),
+        (F.floor(F.year("issued") / 10) * 10).cast("int").alias("decade"),
+    )
+    j = scores.select("id", "grade_level", "reading_ease").join(issued, "id", "inner")
+    return j.groupBy("decade").agg(
+        F.count("*").alias("books"),
+        F.avg("grade_level").alias("mean_grade_level"),
+        F.avg("reading_ease").alias("mean_reading_ease"),
+    )

@@ -178,6 +178,12 @@ def subject_difficulty(spark: SparkSession, root: str) -> DataFrame:
     return reports.subject_difficulty(_plan(spark, root).scores, records)
 
 
+def decade_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Mean difficulty of scored English books per decade of first issue."""
+    records = rdf.parse_records(tables.rdf_files(spark, root))
+    return reports.decade_difficulty(_plan(spark, root).scores, records)
+
+
 def long_sentence_books(spark: SparkSession, root: str, limit: float = 60.0) -> DataFrame:
     return reports.long_sentence_books(_plan(spark, root).scores, limit)
 

@@ -112,3 +112,31 @@ def test_identical_groups_are_stars(spark, small):
     for gp, members in by_group.items():
         assert min(m.path for m in members) == gp
         assert all(m.group_size == len(members) for m in members)
+
+
+def test_decade_difficulty_by_hand(spark, small):
+    import xml.etree.ElementTree as ET
+
+    scores = {r.id: (r.grade_level, r.reading_ease) for r in books.reading_difficulty(spark, small).collect()}
+    con = duckdb.connect()
+    decades: dict[int, list] = {}
+    for path, xml in con.execute(f"select path, xml from '{small}/rdf_files.parquet'").fetchall():
+        rid = path.rsplit("pg", 1)[1].split(".rdf")[0]
+        try:
+            root = ET.fromstring(xml)
+        except ET.ParseError:
+            continue
+        ns = {"shelf": "http://shelf.example.org/terms/", "dcterms": "http://purl.org/dc/terms/"}
+        about = "{http://www.w3.org/1999/02/22-rdf-syntax-ns#}about"
+        book = next((b for b in root.findall("shelf:ebook", ns) if b.get(about) == f"ebooks/{int(rid)}"), None)
+        issued = book.find("dcterms:issued", ns) if book is not None else None
+        key = str(int(rid))
+        if issued is None or key not in scores:
+            continue
+        decades.setdefault(int(issued.text[:4]) // 10 * 10, []).append(scores[key])
+    got = {r.decade: (r.books, r.mean_grade_level) for r in books.decade_difficulty(spark, small).collect()}
+    want = {d: (len(v), sum(g for g, _ in v) / len(v)) for d, v in decades.items()}
+    assert got.keys() == want.keys()
+    for d in want:
+        assert got[d][0] == want[d][0]
+        assert abs(got[d][1] - want[d][1]) < 1e-9
