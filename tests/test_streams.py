@@ -53,3 +53,13 @@ def test_weekly_counts_stream_matches_batch(spark, small, scratch):
     got = sorted(map(tuple, spark.read.parquet(out).collect()))
     want = sorted(map(tuple, manifests.fetched_per_week(listing).collect()))
     assert got == want
+
+
+def test_incremental_scores_end_equal_to_full_scoring(spark, small):
+    from legible.plans.weekly import incremental_scores
+
+    got = sorted(map(tuple, incremental_scores(spark, small).collect()))
+    want = sorted(map(tuple, score_texts(spark, small).collect()))
+    assert got == want
+    # Running every weekly run again changes nothing.
+    assert sorted(map(tuple, incremental_scores(spark, small).collect())) == want
