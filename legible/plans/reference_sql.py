@@ -398,6 +398,8 @@ DEV_READING_DIFFICULTY_SQL = f"""WITH {_SCORING}, {_DEV_ROWS_CTE}
 SELECT c.book_id AS id, s.sentence_count, s.word_count, s.syllables_count, s.grade_level, s.reading_ease
 FROM choice c JOIN scored s ON s.path = c.location"""
 
+MIRROR_CHANGES_SQL = f"SELECT * FROM ({MIRROR_SYNC_PLAN_SQL}) WHERE status <> 'deleted'"
+
 ORACLES: dict[str, str] = {
     "score_texts": SCORE_TEXTS_SQL,
     "sentence_counts": SENTENCE_COUNTS_SQL,
@@ -436,4 +438,9 @@ ORACLES: dict[str, str] = {
     "multilingual_scores": MULTILINGUAL_SCORES_SQL,
     "language_difficulty": LANGUAGE_DIFFICULTY_SQL,
     "dev_reading_difficulty": DEV_READING_DIFFICULTY_SQL,
+    # Streams and incremental runs end in the same rows as their batch jobs.
+    "score_text_stream": SCORE_TEXTS_SQL,
+    "incremental_scores": SCORE_TEXTS_SQL,
+    "mirror_change_stream": MIRROR_CHANGES_SQL,
+    "weekly_fetch_stream": FETCHED_PER_WEEK_SQL,
 }

@@ -10,31 +10,31 @@ from legible.sources import tables
 from legible.streaming import jobs
 
 
-def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = workspace.output_dir(spark, "streams", name)
+def _dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
+    base = workspace.output_dir(spark, "streams", f"{name}-{workspace.input_key(root)}")
     return f"{base}/out", f"{base}/_checkpoint"
 
 
 def score_text_stream(spark: SparkSession, root: str) -> DataFrame:
-    out, ck = _dirs(spark, "scores")
+    out, ck = _dirs(spark, "scores", root)
     jobs.run_until_done(jobs.score_text_stream(spark, root, hyphenator(spark, root), out, ck))
     return jobs.read_appended(spark, out)
 
 
 def catalog_record_stream(spark: SparkSession, root: str) -> DataFrame:
-    out, ck = _dirs(spark, "records")
-    rejects = workspace.output_dir(spark, "streams", "records", "rejects")
+    out, ck = _dirs(spark, "records", root)
+    rejects = out.rsplit("/", 1)[0] + "/rejects"
     jobs.run_until_done(jobs.catalog_record_stream(spark, root, out, rejects, ck))
     return jobs.read_appended(spark, out)
 
 
 def mirror_change_stream(spark: SparkSession, root: str) -> DataFrame:
-    out, ck = _dirs(spark, "mirror_changes")
+    out, ck = _dirs(spark, "mirror_changes", root)
     jobs.run_until_done(jobs.mirror_change_stream(spark, root, tables.archive_files(spark, root), out, ck))
     return jobs.read_appended(spark, out)
 
 
 def weekly_fetch_stream(spark: SparkSession, root: str) -> DataFrame:
-    out, ck = _dirs(spark, "weekly_fetch")
+    out, ck = _dirs(spark, "weekly_fetch", root)
     jobs.run_until_done(jobs.weekly_fetch_stream(spark, root, out, ck))
     return spark.read.parquet(out)

@@ -67,7 +67,7 @@ def incremental_scores(spark: SparkSession, root: str) -> DataFrame:
     texts = tables.book_texts(spark, root)
     listing = tables.archive_files(spark, root)
     hyph = hyphenator(spark, root)
-    target = workspace.output_dir(spark, "incremental_scores")
+    target = workspace.output_dir(spark, "incremental_scores", workspace.input_key(root))
     weeks = run_weeks(listing)
     fetched = listing.select(
         "path", F.when(F.col("fetched_at").isNotNull(), manifests.week_start(F.col("fetched_at"))).alias("w")

@@ -28,6 +28,14 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "tables", *parts])
 
 
+def input_key(root: str) -> str:
+    """A short, stable name for an input folder, so stateful outputs of
+    different inputs (stream checkpoints, incremental tables) never mix."""
+    import hashlib
+
+    return hashlib.sha256(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
 def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a reader of it.
 

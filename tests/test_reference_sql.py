@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from legible.plans import books, catalog, manifests, reference_sql, texts
+from legible.plans import books, catalog, manifests, reference_sql, streams, texts, weekly
 
 TABLES = [
     "archive_files",
@@ -60,6 +60,10 @@ JOBS = {
     "multilingual_scores": books.multilingual_scores,
     "language_difficulty": books.language_difficulty,
     "dev_reading_difficulty": books.dev_reading_difficulty,
+    "score_text_stream": streams.score_text_stream,
+    "incremental_scores": weekly.incremental_scores,
+    "mirror_change_stream": streams.mirror_change_stream,
+    "weekly_fetch_stream": streams.weekly_fetch_stream,
 }
 
 
