@@ -398,6 +398,39 @@ DEV_READING_DIFFICULTY_SQL = f"""WITH {_SCORING}, {_DEV_ROWS_CTE}
 SELECT c.book_id AS id, s.sentence_count, s.word_count, s.syllables_count, s.grade_level, s.reading_ease
 FROM choice c JOIN scored s ON s.path = c.location"""
 
+HYPHENATE_VOCABULARY_SQL = f"""WITH {PATTERNS_CTE}, {EXCEPTIONS_CTE},
+voc AS (
+  SELECT DISTINCT lower(t) AS w FROM (SELECT unnest(string_split(value, ' ')) AS t FROM book_texts)
+  WHERE lower(t) <> ''
+),
+pattern_words AS (SELECT w FROM voc WHERE length(w) >= 5 AND w NOT IN (SELECT word FROM exceptions)),
+subs AS (
+  SELECT w, length(w) AS n, i, substr('.' || w || '.', i, l) AS s
+  FROM pattern_words, range(1, length(w) + 3) a(i), range(1, (SELECT max(length(letters)) FROM patterns) + 1) b(l)
+  WHERE i + l - 1 <= length(w) + 2
+),
+gaps AS (
+  SELECT w, i + pos - 2 AS k, max(level) AS level
+  FROM subs JOIN patterns ON s = letters
+  WHERE i + pos - 2 BETWEEN 2 AND n - 2
+  GROUP BY ALL
+),
+odd AS (SELECT w, list_sort(list(k)) AS b FROM gaps WHERE level % 2 = 1 GROUP BY w),
+cuts AS (
+  SELECT p.w, list_concat([0], coalesce(o.b, [])) AS starts, list_concat(coalesce(o.b, []), [length(p.w)]) AS ends
+  FROM pattern_words p LEFT JOIN odd o USING (w)
+)
+SELECT w AS word,
+       array_to_string(list_transform(range(1, len(starts) + 1), lambda j: substr(w, starts[j] + 1, ends[j] - starts[j])), '-')
+         AS hyphenated,
+       CAST(len(starts) AS INTEGER) AS pieces
+FROM cuts
+UNION ALL
+SELECT v.w, e.hyphenated, CAST(length(e.hyphenated) - length(replace(e.hyphenated, '-', '')) + 1 AS INTEGER)
+FROM voc v JOIN exceptions e ON v.w = e.word WHERE length(v.w) >= 5
+UNION ALL
+SELECT w, w, 1 FROM voc WHERE length(w) < 5"""
+
 MIRROR_CHANGES_SQL = f"SELECT * FROM ({MIRROR_SYNC_PLAN_SQL}) WHERE status <> 'deleted'"
 
 ORACLES: dict[str, str] = {
@@ -438,6 +471,7 @@ ORACLES: dict[str, str] = {
     "multilingual_scores": MULTILINGUAL_SCORES_SQL,
     "language_difficulty": LANGUAGE_DIFFICULTY_SQL,
     "dev_reading_difficulty": DEV_READING_DIFFICULTY_SQL,
+    "hyphenate_vocabulary": HYPHENATE_VOCABULARY_SQL,
     # Streams and incremental runs end in the same rows as their batch jobs.
     "score_text_stream": SCORE_TEXTS_SQL,
     "incremental_scores": SCORE_TEXTS_SQL,
