@@ -431,6 +431,15 @@ FROM voc v JOIN exceptions e ON v.w = e.word WHERE length(v.w) >= 5
 UNION ALL
 SELECT w, w, 1 FROM voc WHERE length(w) < 5"""
 
+VOCABULARY_PER_TEXT_SQL = r"""
+WITH c AS (
+  SELECT path, CAST(length(value) - length(replace(value, ' ', '')) + 1 AS INTEGER) AS tokens,
+         CAST(len(list_distinct(list_filter(string_split(lower(value), ' '), lambda t: t <> ''))) AS BIGINT)
+           AS distinct_tokens
+  FROM book_texts
+)
+SELECT path, tokens, distinct_tokens, distinct_tokens::DOUBLE / tokens::DOUBLE AS type_token_ratio FROM c"""
+
 MIRROR_CHANGES_SQL = f"SELECT * FROM ({MIRROR_SYNC_PLAN_SQL}) WHERE status <> 'deleted'"
 
 ORACLES: dict[str, str] = {
@@ -472,6 +481,7 @@ ORACLES: dict[str, str] = {
     "language_difficulty": LANGUAGE_DIFFICULTY_SQL,
     "dev_reading_difficulty": DEV_READING_DIFFICULTY_SQL,
     "hyphenate_vocabulary": HYPHENATE_VOCABULARY_SQL,
+    "approx_vocabulary_per_text": VOCABULARY_PER_TEXT_SQL,
     # Streams and incremental runs end in the same rows as their batch jobs.
     "score_text_stream": SCORE_TEXTS_SQL,
     "incremental_scores": SCORE_TEXTS_SQL,
