@@ -61,7 +61,8 @@ class BookScores:
         strip: bool = False,
     ):
         self.dimension = cat.dimension(raw, languages)
-        self.choice = cat.pick_scored_file(self.dimension, texts, by_language=by_language)
+        # One row per book, read by the size check, the scoring and the reports.
+        self.choice = materialize(cat.pick_scored_file(self.dimension, texts, by_language=by_language))
         scored_texts = texts
         if strip:
             scored_texts = strip_boilerplate(texts).select("path", F.col("body").alias("value"))
