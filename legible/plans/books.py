@@ -139,35 +139,43 @@ def dev_reading_difficulty(spark: SparkSession, root: str) -> DataFrame:
 
 
 def books_by_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Title, author, location and scores of every scored English book, for finding books by difficulty."""
     p = _plan(spark, root)
     return reports.books_by_difficulty(p.scores, p.choice, p.dimension)
 
 
 def corpus_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Books, sentences, words and syllables of one scoring run, with the corpus ratios."""
     return reports.corpus_totals(_plan(spark, root).scores)
 
 
 def author_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Book count and mean, minimum and maximum difficulty per author (NULL author is its own group)."""
     return reports.author_difficulty(books_by_difficulty(spark, root))
 
 
 def hardest_books_per_author(spark: SparkSession, root: str) -> DataFrame:
+    """The three highest grade levels of every author, ties broken by numeric id."""
     return reports.hardest_per_author(books_by_difficulty(spark, root))
 
 
 def grade_band_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of scored English books by whole grade level, with each band's share."""
     return reports.grade_bands(_plan(spark, root).scores)
 
 
 def books_for_reading_level(spark: SparkSession, root: str, lo: float = 5.0, hi: float = 8.0) -> DataFrame:
+    """Books with lo <= grade level < hi, numbered from the easiest (highest reading ease)."""
     return reports.for_reading_level(books_by_difficulty(spark, root), lo, hi)
 
 
 def difficulty_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact nearest-rank percentiles (10/25/50/75/90) of grade level and reading ease."""
     return reports.difficulty_percentiles(_plan(spark, root).scores)
 
 
 def approx_difficulty_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """One-pass percentiles of grade level and reading ease, rank error at most n/1000."""
     s = _plan(spark, root).scores
     g = approx_percentiles(s, "grade_level", reports.PERCENTILES)
     e = approx_percentiles(s, "reading_ease", reports.PERCENTILES)
@@ -175,6 +183,7 @@ def approx_difficulty_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subject_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Mean difficulty per metadata subject; a book counts once for each distinct subject."""
     records = rdf.parse_records(tables.rdf_files(spark, root))
     return reports.subject_difficulty(_plan(spark, root).scores, records)
 
@@ -186,14 +195,17 @@ def decade_difficulty(spark: SparkSession, root: str) -> DataFrame:
 
 
 def long_sentence_books(spark: SparkSession, root: str, limit: float = 60.0) -> DataFrame:
+    """Books averaging more than ``limit`` words per sentence -- a sign of missed boundaries."""
     return reports.long_sentence_books(_plan(spark, root).scores, limit)
 
 
 def multilingual_scores(spark: SparkSession, root: str, languages: Sequence[str] = MULTILINGUAL) -> DataFrame:
+    """The scoring job for several languages (default en, fr, de), one row per book and language."""
     return _plan(spark, root, languages=languages, by_language=True).scores
 
 
 def language_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Book count, means and nearest-rank median grade level per scored language."""
     return reports.language_difficulty(multilingual_scores(spark, root))
 
 

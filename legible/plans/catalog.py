@@ -25,10 +25,12 @@ MINI_CATALOG_FILE = "library-data/data/catalog/catalog_mini.csv"
 
 
 def parsed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every RDF record parsed, with the extra columns the catalog checks need."""
     return rdf.parse_records(tables.rdf_files(spark, root))
 
 
 def checked_candidates(spark: SparkSession, root: str, strict: bool = True) -> DataFrame:
+    """Every candidate book file with its catalog fields and reject reason (NULL when kept)."""
     return cat.catalog_with_reasons(tables.archive_files(spark, root), parsed_records(spark, root), strict)
 
 
@@ -62,10 +64,12 @@ def build_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate book files left out of the catalog, each with the first reason that applies."""
     return cat.rejected(checked_candidates(spark, root))
 
 
 def limit_catalog(spark: SparkSession, root: str, n: int | None = TRIAL_ROWS) -> DataFrame:
+    """The first ``n`` raw catalog rows by id then path, for quick trial runs (None: all)."""
     return cat.first_rows(raw_catalog(spark, root), n)
 
 
@@ -85,18 +89,22 @@ def publish_catalog_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_rdf_records(spark: SparkSession, root: str) -> DataFrame:
+    """One flat row of catalog fields per RDF record; malformed records have well_formed false."""
     return rdf.records_table(tables.rdf_files(spark, root))
 
 
 def rdf_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How often each catalog field is missing among the well-formed records."""
     return rdf.field_profile(parsed_records(spark, root))
 
 
 def rdf_multi_value_report(spark: SparkSession, root: str) -> DataFrame:
+    """Records holding more than one title, language or creator, where first/last decides."""
     return rdf.multi_value_report(parsed_records(spark, root))
 
 
 def text_file_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Local files whose name contains .txt, with the catalog id and the scorer's raw id."""
     return cat.text_file_candidates(tables.archive_files(spark, root))
 
 
@@ -108,6 +116,7 @@ def records_without_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_book_files(spark: SparkSession, root: str) -> DataFrame:
+    """Book ids with two or more candidate text files, and their paths."""
     c = text_file_candidates(spark, root).filter("is_candidate")
     g = c.groupBy("id").agg(F.count("*").cast("int").alias("files"), F.sort_array(F.collect_list("path")).alias("paths"))
     return g.filter(F.col("files") >= 2)
@@ -124,10 +133,12 @@ def validate_raw_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Last week's raw catalog followed by this week's build, duplicates kept, tagged by week."""
     return cat.append(tables.catalog_rows(spark, root), raw_catalog(spark, root))
 
 
 def catalog_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog file: added, removed, changed (with the differing fields) or unchanged."""
     return cat.diff(tables.catalog_rows(spark, root), raw_catalog(spark, root))
 
 
@@ -138,6 +149,7 @@ def catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def author_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Authors with their web page, book count and languages, from the metadata records."""
     recs = parsed_records(spark, root).filter(F.col("well_formed") & F.col("author").isNotNull())
     return recs.groupBy("author").agg(
         F.min("author_wiki").alias("author_wiki"),
@@ -147,12 +159,14 @@ def author_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_language_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Books and files per language in this week's raw catalog."""
     return raw_catalog(spark, root).groupBy("language").agg(
         F.countDistinct("id").alias("books"), F.count("*").alias("files")
     )
 
 
 def author_title_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised title and author pairs carried by two or more book ids."""
     return cat.author_title_duplicates(raw_catalog(spark, root))
 
 

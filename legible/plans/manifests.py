@@ -29,18 +29,22 @@ def publish_upload_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stale_published_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Book objects in the destination store that no catalog file accounts for."""
     return manifests.stale_objects(tables.published_objects(spark, root), tables.catalog_rows(spark, root))
 
 
 def republish_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Published objects whose local file is newer or has another size."""
     return manifests.republish(tables.published_objects(spark, root), tables.archive_files(spark, root))
 
 
 def file_type_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Files, bytes and newest modification time per kind of file in the local tree."""
     return manifests.file_type_summary(tables.archive_files(spark, root))
 
 
 def fetched_per_week(spark: SparkSession, root: str) -> DataFrame:
+    """Files and bytes landed by each Saturday-to-Friday copy run, split by lateness."""
     return manifests.fetched_per_week(tables.archive_files(spark, root))
 
 

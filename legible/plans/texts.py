@@ -99,42 +99,49 @@ def validate_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def identical_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Files whose contents are exactly equal, grouped under their smallest path."""
     from legible.operators.copies import identical_texts as groups
 
     return groups(tables.book_texts(spark, root))
 
 
 def encoding_variant_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Main texts whose -8 encoding variant differs, with replacement characters and length change."""
     from legible.operators.copies import encoding_variant_mismatch as mismatch
 
     return mismatch(tables.book_texts(spark, root))
 
 
 def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of near-copy texts (5-token shingle Jaccard >= 0.8), found with MinHash bands."""
     from legible.operators.copies import near_duplicate_texts as near
 
     return near(tables.book_texts(spark, root))
 
 
 def strip_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """Every text's body with the licence header and footer removed."""
     from legible.operators.boilerplate import strip_boilerplate as strip
 
     return strip(tables.book_texts(spark, root))
 
 
 def top_words(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 most frequent lower-cased tokens."""
     from legible.operators.vocabulary import top_words as top
 
     return top(tables.book_texts(spark, root))
 
 
 def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy-hitter tokens (share >= 0.001) in one pass, counts within 0.0001 of all tokens."""
     from legible.operators.vocabulary import approx_top_words as heavy
 
     return heavy(tables.book_texts(spark, root))
 
 
 def approx_vocabulary_per_text(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct lower-cased tokens per text and the type-token ratio."""
     from legible.operators.vocabulary import vocabulary_per_text
 
     return vocabulary_per_text(tables.book_texts(spark, root))

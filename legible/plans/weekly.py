@@ -25,6 +25,7 @@ from legible.sources import tables
 
 
 def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly chain: mirror plan, catalog build, upload plan, then scoring of this week's catalog."""
     out = workspace.output_dir(spark, "weekly")
     listing = tables.archive_files(spark, root)
     plan = manifests.sync_plan(tables.mirror_listing(spark, root), listing)
@@ -64,6 +65,7 @@ def merge_run(
 
 
 def incremental_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Keep a per-file score table current, one weekly run at a time."""
     texts = tables.book_texts(spark, root)
     listing = tables.archive_files(spark, root)
     hyph = hyphenator(spark, root)

@@ -13,6 +13,7 @@ from legible.operators.lineage import materialize
 
 
 def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder; jobs refuse to run without one."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -62,6 +63,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists at ``path``."""
     import pyarrow.fs as pafs
 
     from legible.sources.files import _filesystem
