@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legible.functions.text import word_count, words
+from legible.operators.lineage import materialize
 
 
 def _lower_tokens(value: str = "value"):
@@ -65,14 +66,10 @@ def approx_top_words(
         counter: Counter = Counter()
         total = 0
         for batch in batches:
-            for text in batch["value"]:
-                if text is None:
-                    continue
-                toks = [t.lower() for t in text.split(" ") if t]
-                total += len(toks)
-                counter.update(toks)
-                if len(counter) > 4 * capacity:
-                    counter = _misra_gries(counter, capacity)
+            total += len(batch)
+            counter.update(batch["token"].value_counts().to_dict())
+            if len(counter) > 4 * capacity:
+                counter = _misra_gries(counter, capacity)
         counter = _misra_gries(counter, capacity)
         rows = list(counter.items())
         yield pd.DataFrame(
@@ -83,9 +80,11 @@ def approx_top_words(
             }
         )
 
-    summaries = texts.select(F.col(value).alias("value")).mapInPandas(
-        summarise, "token string, occurrences long, seen long"
-    )
+    # Tokens are cut and lower-cased in the JVM; only tokens (never whole
+    # texts) cross into Python, in Arrow batches.
+    tokens = texts.select(F.explode(_lower_tokens(value)).alias("token"))
+    # Small (at most 1 / error rows per partition) and read twice: computed once.
+    summaries = materialize(tokens.mapInPandas(summarise, "token string, occurrences long, seen long"))
     total = summaries.agg(F.sum("seen").alias("n")).withColumn("_one", F.lit(1))
     merged = (
         summaries.filter(F.col("token").isNotNull())
