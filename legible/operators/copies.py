@@ -93,6 +93,7 @@ def encoding_variant_mismatch(texts: DataFrame) -> DataFrame:
 SHINGLE_TOKENS = 5
 BANDS = 10
 ROWS_PER_BAND = 5
+CHUNK = 1024
 
 
 def shingle_tokens(value: F.Column) -> F.Column:
@@ -161,7 +162,26 @@ def near_duplicate_texts(
     sh = materialize(sh.withColumn("set_h", F.xxhash64(F.array_sort("s"))))
     reps = sh.groupBy("set_h").agg(F.min("path").alias("rep"))
     rep_sets = sh.join(reps, "set_h").filter(F.col("path") == F.col("rep")).select("rep", "s")
-    sig = rep_sets.select("rep", _minhash_udf(k)(F.col("s")).alias("mh"))
+    # Shingle sets go to Python in chunks of at most CHUNK hashes, so an Arrow
+    # batch stays small however long a book is; the per-position minimum over
+    # a text's chunks is its MinHash signature.
+    chunks = rep_sets.select(
+        "rep",
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(0), F.floor((F.size("s") - 1) / CHUNK).cast("int")),
+                lambda c: F.slice("s", c * CHUNK + 1, CHUNK),
+            )
+        ).alias("chunk"),
+    )
+    partial = chunks.select("rep", F.posexplode(_minhash_udf(k)(F.col("chunk"))).alias("j", "h"))
+    sig = (
+        partial.groupBy("rep", "j")
+        .agg(F.min("h").alias("h"))
+        .groupBy("rep")
+        .agg(F.sort_array(F.collect_list(F.struct("j", "h"))).alias("mh"))
+        .select("rep", F.transform("mh", lambda x: x["h"]).alias("mh"))
+    )
     banded = materialize(
         sig.select(
             "rep",
