@@ -11,14 +11,13 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legible.llm import bpe, packing, quality, wordpiece
+from legible.llm import bpe, main_text, packing, quality, toxicity, urls, wordpiece
 from legible.plans.workspace import output_dir
 from legible.sources.tables import table_path
 
-DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -78,3 +77,52 @@ def packed_tokens(spark: SparkSession, root: str) -> DataFrame:
 
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
     return packing.read_packed(spark, path, schema, checked)
+
+
+URL_RULES = (
+    urls.Rule("allow", "org", "/"),
+    urls.Rule("block", "example.org", "/es/"),
+    urls.Rule("block", "example.org", "/en/1"),
+    urls.Rule("allow", "com", "/fr/"),
+    urls.Rule("block", "com", "/de/"),
+)
+
+
+def pages(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, "pages"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to fetch each page's URL, by rule or by how the URL is written."""
+    return urls.judge(pages(spark, root).select("page_id", "url"), URL_RULES).drop("url")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every page."""
+    texts = pages(spark, root).select("page_id", "url", main_text.extract(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A quarter of the documents, whose labels no model may learn from."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, texts: DataFrame, root: str) -> toxicity.Model:
+    """A model from the labels of ``texts`` that are not held out."""
+    labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", F.col("toxic").alias("label"))
+    labels = labels.filter(~held_out(F.col("doc_id")))
+    return toxicity.train(texts.select("doc_id", "text").join(labels, "doc_id"))
+
+
+TOXIC = 0.3
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, by a model trained on the labelled ones."""
+    texts = documents(spark, root)
+    model = toxicity_model(spark, texts, root)
+    scored = texts.select("doc_id", toxicity.score(F.col("text"), model).alias("score"))
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    )
