@@ -31,6 +31,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # Widths of the padded matrices; longer pieces are merged with a heap, in n log n steps.
 WIDTHS = (8, 16, 32, 64, 128)
+SLICE_IDS = 1 << 20
 NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -195,10 +196,13 @@ def decode(ids: Column, ranks: str) -> Column:
         if flat.null_count:
             raise ValueError("a list of token ids holds a null")
         counts = np.asarray(pc.fill_null(pc.list_value_length(column), 0), np.int64)
-        lengths, data = codec(ranks).decode(np.asarray(flat))
-        ends = offsets(lengths)[offsets(counts)]
+        # In slices, as the work of decoding takes some ten times the room of its result.
+        tokens = np.asarray(flat)
+        parts = [codec(ranks).decode(tokens[start : start + SLICE_IDS]) for start in range(0, len(tokens), SLICE_IDS)]
+        data = b"".join(part.tobytes() for _, part in parts)
+        ends = offsets(np.concatenate([np.zeros(0, np.int64), *(lengths for lengths, _ in parts)]))[offsets(counts)]
         return pa.Array.from_buffers(
-            pa.binary(), len(column), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+            pa.binary(), len(column), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)]
         )
 
     return text(ids)

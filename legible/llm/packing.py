@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from legible.llm.arrays import PieceMemo, offsets, ranges, text_chunks
 
 # A block is closed at the first document end after so many ids.
-BLOCK_IDS = 1 << 18
+BLOCK_IDS = 1 << 20
 END_ID = 2
 BLOCKS = pa.schema(
     [
@@ -152,7 +152,7 @@ def write_packed(documents: DataFrame, tokenizer: str, path: str, end_id: int =
 
         for batch in batches:
             ids_of_batch, done = batch.column("doc_id").to_pylist(), 0
-            for texts in text_chunks(batch.column("text"), limit=BLOCK_IDS * 2):
+            for texts in text_chunks(batch.column("text")):
                 lengths, ids = encoder.encode(texts)
                 ends = np.cumsum(lengths)
                 doc_ids += ids_of_batch[done : done + len(texts)]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legible.llm import bpe, main_text, packing, quality, toxicity, urls, wordpiece
+from legible.llm import bpe, decontamination, main_text, packing, quality, toxicity, urls, wordpiece
 from legible.plans.workspace import output_dir
 from legible.sources.tables import table_path
 
@@ -126,3 +126,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
     )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold which benchmark items, whole or edited."""
+    benchmark = spark.read.parquet(table_path(root, "benchmark"))
+    return decontamination.find_leaks(documents(spark, root), benchmark)
