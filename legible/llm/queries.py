@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legible.llm import bpe, decontamination, main_text, packing, quality, toxicity, urls, wordpiece
+from legible.llm import bpe, decontamination, main_text, minhash, packing, quality, suffixes, toxicity, urls, wordpiece
 from legible.plans.workspace import output_dir
 from legible.sources.tables import table_path
 
@@ -132,3 +132,20 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Which documents hold which benchmark items, whole or edited."""
     benchmark = spark.read.parquet(table_path(root, "benchmark"))
     return decontamination.find_leaks(documents(spark, root), benchmark)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes or more that stand earlier."""
+    cleaned = suffixes.remove_repeats(documents(spark, root).select("doc_id", "text"))
+    return cleaned.select(
+        "doc_id",
+        F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    return minhash.near_copies(documents(spark, root))
