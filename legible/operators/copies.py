@@ -11,13 +11,13 @@ only when a band of their signatures agrees, and the exact Jaccard
 similarity is then computed for those candidate pairs alone.
 
 Editions are connected components of a graph of book ids, found by
-iterative min-label propagation with the lineage cut at every round.
+turning each component into a star, with the lineage cut at every round.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legible.functions import paths
@@ -232,40 +232,31 @@ def near_duplicate_texts(
 # --- editions ---------------------------------------------------------------
 
 
-def connected_components(
-    spark: SparkSession, nodes: DataFrame, edges: DataFrame, checkpoint: bool = True, max_rounds: int = 64
-) -> DataFrame:
-    """Smallest reachable node id per node, by min-label propagation.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Smallest reachable node id (``label``) per node ``id``.
 
-    ``nodes`` has ``id``; ``edges`` has ``src, dst`` (either direction). Each
-    round takes, for every node, the smallest label among itself and its
-    neighbours; it stops when no label changes. Lineage is cut each round
-    with ``checkpoint()`` into the session's checkpoint folder, so a lost
-    executor recomputes one round, not the whole history.
+    ``edges`` has ``src, dst`` (either direction). Each round hangs every
+    node's larger neighbours on its smallest one, then its smaller neighbours
+    likewise, until each component is a star around its smallest id. Paths
+    shorten by half or more in a round, so long chains take few rounds. Every
+    round is materialised, so a lost executor recomputes one round.
     """
-    e = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    e = e.filter(F.col("src") != F.col("dst")).distinct()
-    if checkpoint:
-        e = materialize(e)
-    labels = nodes.select("id").distinct().withColumn("label", F.col("id"))
-    for _ in range(max_rounds):
-        offers = e.join(labels.select(F.col("id").alias("src"), "label"), "src").select(
-            F.col("dst").alias("id"), "label"
-        )
-        new = (
-            labels.unionByName(offers)
-            .groupBy("id")
-            .agg(F.min("label").alias("label"))
-        )
-        if checkpoint:
-            new = materialize(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    links = materialize(
+        edges.filter(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+        .distinct()
+    )
+    before = None
+    while (now := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
+        before = now
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        hung = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = hung.groupBy("a").agg(F.min("b").alias("m"))
+        lower = hung.join(least, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = materialize(lower.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
+    roots = links.select(F.col("a").alias("id"), F.col("b").alias("label"))
+    return nodes.select("id").distinct().join(roots, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
 
 def edition_links(raw: DataFrame, texts: DataFrame, duplicates: DataFrame) -> DataFrame:
@@ -281,8 +272,8 @@ def edition_links(raw: DataFrame, texts: DataFrame, duplicates: DataFrame) -> Da
     return text_edges.unionByName(dup.select("src", "dst")).filter(F.col("src") != F.col("dst"))
 
 
-def edition_components(spark: SparkSession, raw: DataFrame, texts: DataFrame, duplicates: DataFrame) -> DataFrame:
+def edition_components(raw: DataFrame, texts: DataFrame, duplicates: DataFrame) -> DataFrame:
     nodes = raw.select(F.col("id").cast("bigint").alias("id")).distinct()
-    labels = connected_components(spark, nodes, edition_links(raw, texts, duplicates))
+    labels = connected_components(nodes, edition_links(raw, texts, duplicates))
     sizes = labels.groupBy("label").agg(F.count("*").cast("int").alias("size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")

@@ -13,9 +13,13 @@ from legible.operators.lineage import materialize
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; jobs refuse to run without one."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The configured checkpoint folder; jobs refuse to run without one.
+
+    The setting names the same folder in every session. The context's own
+    folder, which ends in an id of the session, serves only where the setting
+    is missing.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a shared folder (e.g. on HDFS or S3) "
