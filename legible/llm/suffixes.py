@@ -43,7 +43,7 @@ class Repeats:
     """``length`` is the shortest repeat in bytes; anchors found ``common`` times are split by whole strings."""
 
     length: int = 100
-    common: int = 1000
+    common: int = 10_000
     shallow: int = 32
 
     def __post_init__(self):
@@ -195,8 +195,8 @@ def _batch(**columns) -> pa.RecordBatch:
 def repeated_ranges(documents: DataFrame, how: Repeats = Repeats()) -> DataFrame:
     """``doc_id, version, ranges``: the bytes of each document that repeat earlier ones.
 
-    ``documents`` has ``doc_id, version, text``; ``version`` tells apart
-    documents that share an id. ``ranges`` lists (start, stop) pairs that may
+    ``documents`` has ``doc_id, version, text``; ``version`` is a hash of both
+    others, which tells apart documents that share an id. ``ranges`` lists (start, stop) pairs that may
     overlap. Documents without repeats have no row.
     """
 
@@ -208,16 +208,15 @@ def repeated_ranges(documents: DataFrame, how: Repeats = Repeats()) -> DataFrame
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _chunks(batches):
             owner, _, _, grams = anchors(texts, how.length)
-            rows = pa.array(owner)
-            yield _batch(gram=grams.view(np.int64), doc_id=batch["doc_id"].take(rows), version=batch["version"].take(rows))
+            yield _batch(gram=grams.view(np.int64), version=batch["version"].take(pa.array(owner)))
 
     found = documents.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
     repeated = found.filter("n > 1").select("gram", (F.col("n") >= how.common).alias("common"))
-    placed = documents.mapInArrow(place, "gram bigint, doc_id bigint, version bigint").join(repeated.hint("shuffle_hash"), "gram")
-    marks = placed.groupBy("doc_id", "version").agg(
+    placed = documents.select("version", "text").mapInArrow(place, "gram bigint, version bigint")
+    marks = placed.join(repeated.hint("shuffle_hash"), "gram").groupBy("version").agg(
         F.collect_set("gram").alias("grams"), F.collect_set(F.when(F.col("common"), F.col("gram"))).alias("common")
     )
-    marked = documents.join(marks.hint("shuffle_hash"), ["doc_id", "version"])
+    marked = documents.join(marks.hint("shuffle_hash"), "version")
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _chunks(batches):
@@ -238,24 +237,39 @@ def _passages(batch: pa.RecordBatch, texts: list[bytes], how: Repeats) -> pa.Rec
     doc_ids, versions = batch["doc_id"].to_pylist(), batch["version"].to_pylist()
     grams = [set(each) for each in batch["grams"].to_pylist()]
     common = [set(each) for each in batch["common"].to_pylist()]
-    rows: list[tuple] = []
-    strings: dict[bytes, list[tuple]] = {}
+    earliest: dict[bytes, tuple] = {}
+    later: list[tuple] = []
+
+    def add(key: int | None, place: tuple, stop: int, passage: bytes) -> None:
+        other = earliest.setdefault(passage, (place, stop, key))
+        if other[0] > place:
+            earliest[passage] = (place, stop, key)
+            later.append((*other[0], other[1]))
+        elif other[0] != place:
+            later.append((*place, stop))
+
     owner, firsts, counts, hashes = anchors(texts, how.length)
     for text, first, n, gram in zip(owner.tolist(), firsts.tolist(), counts.tolist(), hashes.view(np.int64).tolist()):
         if gram not in grams[text]:
             continue
-        place = (doc_ids[text], versions[text])
+        document, data = (doc_ids[text], versions[text]), texts[text]
         if gram not in common[text]:
-            rows.append((gram, *place, first, first + n, texts[text][first : first + n + how.length - 1]))
+            add(gram, (*document, first), first + n, data[first : first + n + how.length - 1])
             continue
         for start in range(first, first + n):
-            strings.setdefault(texts[text][start : start + how.length], []).append((*place, start))
-    for string, places in strings.items():
-        key = xxhash.xxh64_intdigest(string) - (1 << 63)
-        earliest = min(places)
-        rows.append((key, *earliest, earliest[2] + 1, string))
-        # Spread by place: these only pass through.
-        rows += [(hash(place), *place, place[2] + 1, None) for place in places if place != earliest]
+            add(None, (*document, start), start + 1, data[start : start + how.length])
+    rows = [
+        (xxhash.xxh64_intdigest(passage) - (1 << 63) if key is None else key, *place, stop, passage)
+        for passage, (place, stop, key) in earliest.items()
+    ]
+    # Known repeats only pass through: joined where they touch, and spread by place.
+    joined: list[list[int]] = []
+    for doc_id, version, start, stop in sorted(later):
+        if joined and joined[-1][:2] == [doc_id, version] and start <= joined[-1][3]:
+            joined[-1][3] = max(stop, joined[-1][3])
+        else:
+            joined.append([doc_id, version, start, stop])
+    rows += [(version ^ start, doc_id, version, start, stop, None) for doc_id, version, start, stop in joined]
     columns = list(zip(*rows)) or [[]] * 6
     names = ["key", "doc_id", "version", "start", "stop", "passage"]
     return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "passage" else pa.int64()) for n, c in zip(names, columns)], names)
@@ -332,7 +346,7 @@ def remove_repeats(documents: DataFrame, how: Repeats = Repeats()) -> DataFrame:
         F.struct(*(c for c in documents.columns if c != "text")).alias("row"),
         "text",
         number.alias("doc_id"),
-        F.xxhash64("text").alias("version"),
+        F.xxhash64("doc_id", "text").alias("version"),
     )
     found = repeated_ranges(keyed.select("doc_id", "version", "text"), how)
     joined = keyed.join(found.hint("shuffle_hash"), ["doc_id", "version"], "left")
