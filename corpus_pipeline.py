@@ -36,7 +36,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     def as_text(kept: pa.Array) -> pa.Array:
         return pa.array([data.as_py().decode(errors="ignore") for data in kept], pa.string())
 
-    cut = suffixes.remove_repeats(docs).withColumn("text", as_text("kept"))
+    cut = suffixes.remove_repeats(docs.drop("n_chars")).withColumn("text", as_text("kept"))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

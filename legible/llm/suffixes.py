@@ -34,6 +34,8 @@ GRAM = 20
 LOW = np.uint64(0xFFFFFFFF)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 1 << 20
+# Documents without an id come before all others.
+FIRST = -(1 << 63)
 # Passages sorted together hold about so many bytes.
 SORT_BYTES = 1 << 20
 
@@ -228,13 +230,14 @@ def repeated_ranges(documents: DataFrame, how: Repeats = Repeats()) -> DataFrame
 
     met = marked.mapInArrow(passages, "key bigint, doc_id bigint, version bigint, start bigint, stop bigint, passage binary")
     met = met.repartition("key").sortWithinPartitions("key")
-    repeats = met.mapInArrow(compare, "doc_id bigint, version bigint, start bigint, stop bigint")
-    return repeats.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    repeats = met.mapInArrow(compare, "version bigint, start bigint, stop bigint")
+    return repeats.groupBy("version").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
 
 
 def _passages(batch: pa.RecordBatch, texts: list[bytes], how: Repeats) -> pa.RecordBatch:
     """Passages around repeated anchors, by key; those known to be repeats already come without their bytes."""
-    doc_ids, versions = batch["doc_id"].to_pylist(), batch["version"].to_pylist()
+    doc_ids = [FIRST if i is None else i for i in pc.struct_field(batch["row"], "doc_id").to_pylist()]
+    versions = batch["version"].to_pylist()
     grams = [set(each) for each in batch["grams"].to_pylist()]
     common = [set(each) for each in batch["common"].to_pylist()]
     earliest: dict[bytes, tuple] = {}
@@ -293,7 +296,7 @@ def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _compare(table: pa.Table, how: Repeats) -> pa.RecordBatch:
     known = table.filter(pc.is_null(table["passage"]))
-    rows = [(d, v, start, stop - 1 + how.length) for d, v, start, stop in zip(*(known[c].to_pylist() for c in ("doc_id", "version", "start", "stop")))]
+    rows = [(v, start, stop - 1 + how.length) for v, start, stop in zip(*(known[c].to_pylist() for c in ("version", "start", "stop")))]
     table = table.filter(pc.is_valid(table["passage"]))
     keys = np.asarray(table["key"])
     if len(keys):
@@ -302,11 +305,10 @@ def _compare(table: pa.Table, how: Repeats) -> pa.RecordBatch:
         table = table.filter(pa.array(n[where] > 1))
     places = list(zip(*(table[c].to_pylist() for c in ("doc_id", "version", "start"))))
     for i, first, n in later_copies(table["passage"].to_pylist(), places, how):
-        doc_id, version, start = places[i]
-        rows.append((doc_id, version, start + first, start + first + n - 1 + how.length))
-    columns = list(zip(*rows)) or [[]] * 4
-    names = ["doc_id", "version", "start", "stop"]
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+        _, version, start = places[i]
+        rows.append((version, start + first, start + first + n - 1 + how.length))
+    columns = list(zip(*rows)) or [[]] * 3
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["version", "start", "stop"])
 
 
 def cut(text: Column, ranges_: Column) -> Column:
@@ -341,14 +343,12 @@ def remove_repeats(documents: DataFrame, how: Repeats = Repeats()) -> DataFrame:
     before all others.
     """
     documents = documents.drop("kept", "n_removed", "n_spans")
-    number = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63)))
     keyed = documents.select(
         F.struct(*(c for c in documents.columns if c != "text")).alias("row"),
         "text",
-        number.alias("doc_id"),
         F.xxhash64("doc_id", "text").alias("version"),
     )
-    found = repeated_ranges(keyed.select("doc_id", "version", "text"), how)
-    joined = keyed.join(found.hint("shuffle_hash"), ["doc_id", "version"], "left")
-    result = joined.select("row.*", "text", cut(F.col("text"), F.col("ranges")).alias("cut")).select("*", "cut.*").drop("cut")
-    return result.select(*documents.columns, "kept", "n_removed", "n_spans")
+    found = repeated_ranges(keyed, how)
+    joined = keyed.join(found.hint("shuffle_hash"), "version", "left")
+    result = joined.select("row", "text", cut(F.col("text"), F.col("ranges")).alias("cut"))
+    return result.select("row.*", "text", "cut.*").select(*documents.columns, "kept", "n_removed", "n_spans")
