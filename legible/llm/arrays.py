@@ -95,9 +95,12 @@ class PieceMemo:
     """Numbers (such as token ids) of pieces of text, worked out once for each distinct piece.
 
     ``work`` takes new pieces and returns how many numbers each has, and all
-    numbers end to end.
+    numbers end to end. A Python worker serves many jobs, so only the memo used
+    last keeps its contents.
     """
 
+    _last: PieceMemo | None = None
+
     def __init__(self, work: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self._work = work
         self._forget()
@@ -109,8 +112,10 @@ class PieceMemo:
 
     def get(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """For texts given as lists of pieces: how many numbers each text has, and all end to end."""
-        if len(self._rows) > MEMO_PIECES:
-            self._forget()
+        if PieceMemo._last is not self or len(self._rows) > MEMO_PIECES:
+            if PieceMemo._last:
+                PieceMemo._last._forget()
+            PieceMemo._last = self
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
         rows = np.fromiter(map(self._rows.__getitem__, chain.from_iterable(texts)), np.int64, int(counts.sum()))
         if self._rows.new:
