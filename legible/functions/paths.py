@@ -37,7 +37,7 @@ def name_stem(name: Column | str) -> Column:
 def is_candidate_name(name: Column | str) -> Column:
     """A book text file: contains ``.txt`` and no ``-``, and its stem is ASCII digits."""
     n = _col(name)
-    return is_text_name(n) & ~n.contains("-") & name_stem(n).rlike("^[0-9]+$")
+    return is_text_name(n) & ~n.contains("-") & name_stem(n).rlike(r"^[0-9]+\z")
 
 
 def candidate_id(name: Column | str) -> Column:

@@ -106,13 +106,13 @@ def first_rows(raw: DataFrame, n: int | None) -> DataFrame:
 def validate_raw(raw: DataFrame) -> DataFrame:
     """Raw catalog rows with ``book_id`` and the first ``issue`` that makes them unusable."""
     df = none_as_null(raw, RAW_COLUMNS)
-    digits = F.col("id").rlike("^[0-9]+$")
+    digits = F.col("id").rlike(r"^[0-9]+\z")
     stem = paths.name_stem(paths.file_name("_url"))
     issue = (
         F.when(F.col("id").isNull() | ~digits, F.lit("bad_id"))
         .when(F.col("_url").isNull() | ~F.col("_url").startswith(paths.BOOKS_ROOT), F.lit("bad_url"))
         .when(
-            ~stem.rlike("^[0-9]+$")
+            ~stem.rlike(r"^[0-9]+\z")
             | ((stem).try_cast("decimal(38,0)") != (F.col("id")).try_cast("decimal(38,0)")),
             F.lit("id_mismatch"),
         )

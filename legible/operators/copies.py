@@ -64,16 +64,16 @@ def encoding_variant_mismatch(texts: DataFrame) -> DataFrame:
         F.regexp_extract("path", r"^(.*/)[^/]*$", 1).alias("dir"),
         paths.file_name("path").alias("name"),
     )
-    main = named.filter(F.col("name").rlike(r"^[0-9]+\.txt$")).select(
+    main = named.filter(F.col("name").rlike(r"^[0-9]+\.txt\z")).select(
         "dir",
-        F.regexp_extract("name", r"^([0-9]+)\.txt$", 1).alias("n"),
+        F.regexp_extract("name", r"^([0-9]+)\.txt\z", 1).alias("n"),
         F.col("path").alias("main_path"),
         digest().alias("main_h"),
         F.length("value").cast("long").alias("main_len"),
     )
-    variant = named.filter(F.col("name").rlike(r"^[0-9]+-8\.txt$")).select(
+    variant = named.filter(F.col("name").rlike(r"^[0-9]+-8\.txt\z")).select(
         "dir",
-        F.regexp_extract("name", r"^([0-9]+)-8\.txt$", 1).alias("n"),
+        F.regexp_extract("name", r"^([0-9]+)-8\.txt\z", 1).alias("n"),
         F.col("path").alias("variant_path"),
         digest().alias("variant_h"),
         F.length("value").cast("long").alias("variant_len"),

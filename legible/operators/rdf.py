@@ -73,6 +73,11 @@ def _values(field: Column) -> Column:
     )
 
 
+# The parser stops at the end of the root element; well-formed files have only
+# blanks, comments and processing instructions after it.
+NOTHING_AFTER_ROOT = r"(?s)</rdf:RDF\s*>(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z"
+
+
 def _complete(agent: Column) -> Column:
     names = F.filter(F.coalesce(agent["shelf:name"], F.array()), lambda n: n.isNotNull())
     pages = F.filter(
@@ -97,6 +102,7 @@ def parse_records(
         F.col(path).alias("path"),
         rdf_id(F.col(path)).alias("id"),
         F.from_xml(F.col(xml), RECORD_SCHEMA, XML_OPTIONS).alias("r"),
+        F.col(xml).rlike(NOTHING_AFTER_ROOT).alias("ends"),
     )
     about = F.concat(F.lit("ebooks/"), F.col("id").cast("string"))
     book = F.try_element_at(
@@ -106,7 +112,7 @@ def parse_records(
     staged = parsed.select(
         "path",
         "id",
-        (F.col("r")["_corrupt_record"].isNull() & book.isNotNull()).alias("ok"),
+        (F.col("r")["_corrupt_record"].isNull() & book.isNotNull() & F.col("ends")).alias("ok"),
         book.alias("b"),
     )
     b = F.col("b")

@@ -6,15 +6,10 @@ left out; punctuation stays attached (``end.`` and ``end`` differ).
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legible.functions.text import word_count, words
-from legible.operators.lineage import materialize
 
 
 def _lower_tokens(value: str = "value"):
@@ -41,62 +36,23 @@ def top_words(texts: DataFrame, k: int = 100, value: str = "value") -> DataFrame
 
 
 def approx_top_words(
-    texts: DataFrame,
-    support: float = 0.001,
-    error: float = 0.0001,
-    value: str = "value",
+    texts: DataFrame, support: float = 0.001, tracked: int = 100_000, value: str = "value"
 ) -> DataFrame:
-    """Heavy-hitter tokens in one pass over the texts (Misra-Gries summaries).
+    """Tokens whose share of all tokens is about ``support`` or more, in one pass over the texts.
 
-    Every partition keeps at most ``1 / error`` counters; summaries merge by
-    summing, so each estimate under-counts by at most ``error * N``. Tokens
-    whose estimated share is at least ``support - error`` are reported:
-    every token with a true share of ``support`` or more is included.
+    Uses Spark's frequent-items sketch. Its counts are off by less than
+    ``4 / tracked`` of all tokens, so tokens down to three quarters of
+    ``support`` may appear, and none at or above it is missing.
     """
-    capacity = int(round(1.0 / error))
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def _misra_gries(counter: Counter, capacity: int) -> Counter:
-            # Keep at most ``capacity`` counters, each under-counting by the same amount.
-            if len(counter) <= capacity:
-                return counter
-            cut = sorted(counter.values(), reverse=True)[capacity]
-            return Counter({t: c - cut for t, c in counter.items() if c > cut})
-
-        counter: Counter = Counter()
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            counter.update(batch["token"].value_counts().to_dict())
-            if len(counter) > 4 * capacity:
-                counter = _misra_gries(counter, capacity)
-        counter = _misra_gries(counter, capacity)
-        rows = list(counter.items())
-        yield pd.DataFrame(
-            {
-                "token": [t for t, _ in rows] + [None],
-                "occurrences": [c for _, c in rows] + [0],
-                "seen": [0] * len(rows) + [total],
-            }
-        )
-
-    # Tokens are cut and lower-cased in the JVM; only tokens (never whole
-    # texts) cross into Python, in Arrow batches.
     tokens = texts.select(F.explode(_lower_tokens(value)).alias("token"))
-    # Small (at most 1 / error rows per partition) and read twice: computed once.
-    summaries = materialize(tokens.mapInPandas(summarise, "token string, occurrences long, seen long"))
-    total = summaries.agg(F.sum("seen").alias("n")).withColumn("_one", F.lit(1))
-    merged = (
-        summaries.filter(F.col("token").isNotNull())
-        .groupBy("token")
-        .agg(F.sum("occurrences").alias("occurrences"))
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
+    found = tokens.agg(
+        F.expr(f"approx_top_k(token, {int(2 / support)}, {tracked})").alias("top"), F.count("token").alias("n")
     )
-    return merged.filter(F.col("occurrences") >= (support - error) * F.col("n")).select(
-        "token",
-        F.col("occurrences").cast("long").alias("occurrences"),
-        (F.col("occurrences").cast("double") / F.col("n").cast("double")).alias("share"),
+    each = found.select(F.explode("top").alias("t"), "n").select("t.item", "t.count", "n")
+    return each.filter(F.col("count") >= 0.75 * support * F.col("n")).select(
+        F.col("item").alias("token"),
+        F.col("count").cast("long").alias("occurrences"),
+        (F.col("count") / F.col("n")).alias("share"),
     )
 
 

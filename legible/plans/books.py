@@ -123,7 +123,7 @@ def reading_difficulty(spark: SparkSession, root: str) -> DataFrame:
 def dev_raw_catalog(raw: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` raw catalog rows by numeric id (non-digit ids last), path and title."""
     raw = cat.none_as_null(raw, cat.RAW_COLUMNS)
-    numeric = F.when(F.col("id").rlike("^[0-9]+$"), (F.col("id")).try_cast("decimal(38,0)"))
+    numeric = F.when(F.col("id").rlike(r"^[0-9]+\z"), (F.col("id")).try_cast("decimal(38,0)"))
     return raw.orderBy(
         numeric.asc_nulls_last(), F.col("_url").asc_nulls_first(), F.col("title").asc_nulls_first()
     ).limit(n)

@@ -15,7 +15,7 @@ def edition_components(spark: SparkSession, root: str) -> DataFrame:
     """Book ids grouped into editions of one work (shared text, or same title and author)."""
     raw = raw_catalog(spark, root)
     dups = cat.author_title_duplicates(raw)
-    return copies.edition_components(spark, raw, tables.book_texts(spark, root), dups)
+    return copies.edition_components(raw, tables.book_texts(spark, root), dups)
 
 
 def infer_language(spark: SparkSession, root: str) -> DataFrame:

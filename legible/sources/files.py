@@ -143,7 +143,8 @@ def read_whole_texts(spark: SparkSession, root: str, name_glob: str = "*.txt*")
     native = (
         spark.read.option("pathGlobFilter", name_glob)
         .text(root, wholetext=True, recursiveFileLookup=True)
-        .select(F.url_decode(F.col("_metadata.file_path")).alias("uri"), "value")
+        # Only percent escapes stand for other characters; a plus sign is one.
+        .select(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("uri"), "value")
     )
     native = native.select(
         F.concat(F.lit("./"), F.substring_index("uri", base + "/", -1)).alias("path"), "value"

@@ -27,17 +27,16 @@ from pyspark.sql.streaming import StreamingQuery
 from legible.operators import manifests, rdf, scoring
 from legible.sources.tables import SCHEMAS
 
-MAX_FILES_PER_TRIGGER = 1
 
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """New files of table ``name`` in ``folder``: single files ``<name>*.parquet``, or files in folders so named.
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """New files of table ``name`` (``<name>.parquet`` / ``<name>*.parquet``) in ``folder``."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+    ``max_files`` bounds the files of one micro-batch; by default it takes all that are there.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def run_until_done(query: StreamingQuery) -> None:
@@ -56,7 +55,7 @@ def _write_batch(out: str, transform: Callable[[DataFrame], DataFrame]):
 
 
 def score_text_stream(
-    spark: SparkSession, folder: str, hyph, out: str, checkpoint: str, max_files: int = MAX_FILES_PER_TRIGGER
+    spark: SparkSession, folder: str, hyph, out: str, checkpoint: str, max_files: int | None = None
 ) -> StreamingQuery:
     """Score text files as they land; each path is written once."""
     # The key state lives in the checkpoint: a path seen in any earlier batch is dropped.
@@ -70,7 +69,7 @@ def score_text_stream(
 
 
 def catalog_record_stream(
-    spark: SparkSession, folder: str, out: str, rejects: str, checkpoint: str, max_files: int = MAX_FILES_PER_TRIGGER
+    spark: SparkSession, folder: str, out: str, rejects: str, checkpoint: str, max_files: int | None = None
 ) -> StreamingQuery:
     """Parse RDF records as they land; malformed ones also go to a reject table."""
     records = table_stream(spark, folder, "rdf_files", max_files).dropDuplicates(["path"])
@@ -97,7 +96,7 @@ def mirror_change_stream(
     local: DataFrame,
     out: str,
     checkpoint: str,
-    max_files: int = MAX_FILES_PER_TRIGGER,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Classify upstream entries against the (static) local listing as they arrive.
 
@@ -118,7 +117,7 @@ def mirror_change_stream(
 
 
 def weekly_fetch_stream(
-    spark: SparkSession, folder: str, out: str, checkpoint: str, max_files: int = MAX_FILES_PER_TRIGGER
+    spark: SparkSession, folder: str, out: str, checkpoint: str, max_files: int | None = None
 ) -> StreamingQuery:
     """Per-week landing counts kept current as listing rows arrive.
 
