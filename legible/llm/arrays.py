@@ -10,9 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled at once inside a task; the working memory is a small multiple of it.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 # Distinct pieces of text whose results a task keeps; beyond that it starts anew.
-MEMO_PIECES = 1_000_000
+MEMO_PIECES = 250_000
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -96,13 +96,14 @@ class PieceMemo:
 
     ``work`` takes new pieces and returns how many numbers each has, and all
     numbers end to end. A Python worker serves many jobs, so only the memo used
-    last keeps its contents.
+    last keeps its contents; beyond ``most`` pieces it starts anew.
     """
 
     _last: PieceMemo | None = None
 
-    def __init__(self, work: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, work: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = MEMO_PIECES):
         self._work = work
+        self._most = most
         self._forget()
 
     def _forget(self) -> None:
@@ -112,7 +113,7 @@ class PieceMemo:
 
     def get(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """For texts given as lists of pieces: how many numbers each text has, and all end to end."""
-        if PieceMemo._last is not self or len(self._rows) > MEMO_PIECES:
+        if PieceMemo._last is not self or len(self._rows) > self._most:
             if PieceMemo._last:
                 PieceMemo._last._forget()
             PieceMemo._last = self

@@ -30,6 +30,9 @@ from legible.llm.arrays import PieceMemo, offsets, ranges, text_chunks
 
 # A block is closed at the first document end after so many ids.
 BLOCK_IDS = 1 << 20
+# Each call of the tokenizer library costs much, so it gets more text at once, and more words are kept.
+CHUNK_BYTES = 4 << 20
+MEMO_WORDS = 1_000_000
 END_ID = 2
 BLOCKS = pa.schema(
     [
@@ -100,7 +103,7 @@ class WordEncoder:
         self.vocabulary = len(vocabulary)
         self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends[[i for token, i in vocabulary.items() if token.endswith(settings["model"]["end_of_word_suffix"])]] = True
-        self._memo = PieceMemo(self._words)
+        self._memo = PieceMemo(self._words, MEMO_WORDS)
 
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         plain = np.fromiter((not word or max(word) < "\u0100" for word in words), bool, len(words))
@@ -152,7 +155,7 @@ def write_packed(documents: DataFrame, tokenizer: str, path: str, end_id: int =
 
         for batch in batches:
             ids_of_batch, done = batch.column("doc_id").to_pylist(), 0
-            for texts in text_chunks(batch.column("text")):
+            for texts in text_chunks(batch.column("text"), CHUNK_BYTES):
                 lengths, ids = encoder.encode(texts)
                 ends = np.cumsum(lengths)
                 doc_ids += ids_of_batch[done : done + len(texts)]
