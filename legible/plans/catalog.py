@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from legible.operators import catalog as cat
 from legible.operators import rdf
+from legible.operators.lineage import materialize
 from legible.plans import workspace
 from legible.sources import tables
 from legible.sources.catalog_file import read_catalog_tsv, write_catalog_tsv
@@ -30,8 +31,12 @@ def parsed_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checked_candidates(spark: SparkSession, root: str, strict: bool = True) -> DataFrame:
-    """Every candidate book file with its catalog fields and reject reason (NULL when kept)."""
-    return cat.catalog_with_reasons(tables.archive_files(spark, root), parsed_records(spark, root), strict)
+    """Every candidate book file with its catalog fields and reject reason (NULL when kept).
+
+    Stored once: filters on the fields would otherwise parse each record again,
+    and a single-file write would do all parsing in its one task.
+    """
+    return materialize(cat.catalog_with_reasons(tables.archive_files(spark, root), parsed_records(spark, root), strict))
 
 
 def raw_catalog(spark: SparkSession, root: str) -> DataFrame:

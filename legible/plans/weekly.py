@@ -4,10 +4,10 @@
 build, upload plan, scoring -- and every step replaces its own outputs, so a
 rerun, or a restart after a stop at any step, leaves the same tables.
 
-``incremental_scores`` keeps a per-file score table current: each weekly
-run scores only the files that landed that week and merges them in by path,
-and files that left the tree are removed. The table is rewritten through a
-fresh folder each run, which also cuts the lineage between runs.
+``incremental_scores`` keeps a per-file score table current. Each stored row
+names the weekly run that its file landed in, so a run scores only files whose
+row for that week is missing, and one that was stopped half-way goes on with
+what is left. Rows of files that left the tree, or landed again, no longer show.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legible.operators import catalog as cat
-from legible.operators import manifests, scoring
+from legible.operators import manifests
+from legible.operators.lineage import materialize
 from legible.plans import workspace
-from legible.plans.books import run_reading_difficulty
+from legible.plans.books import run_reading_difficulty, score_chosen_files
 from legible.plans.catalog import run_build_catalog
 from legible.plans.texts import hyphenator
 from legible.sources import tables
@@ -42,48 +43,25 @@ def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def run_weeks(listing: DataFrame) -> list:
-    """Start of every weekly window holding a fetch time, oldest first (a short list)."""
-    weeks = (
-        listing.filter(F.col("fetched_at").isNotNull())
-        .select(manifests.week_start(F.col("fetched_at")).alias("w"))
-        .distinct()
-        .orderBy("w")
-    )
-    return [r["w"] for r in weeks.collect()]
-
-
-def merge_run(
-    stored: DataFrame | None, fresh: DataFrame, current_paths: DataFrame
-) -> DataFrame:
-    """Upsert ``fresh`` rows by path and drop paths that are no longer current."""
-    if stored is None:
-        merged = fresh
-    else:
-        merged = stored.join(fresh.select("path"), "path", "left_anti").unionByName(fresh)
-    return merged.join(current_paths, "path", "left_semi")
+SCORES = (
+    "path string, sentence_count int, word_count int, syllables_count bigint, "
+    "grade_level double, reading_ease double, week string"
+)
 
 
 def incremental_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Keep a per-file score table current, one weekly run at a time."""
+    """Keep a per-file score table current: score what landed since the last run."""
     texts = tables.book_texts(spark, root)
-    listing = tables.archive_files(spark, root)
-    hyph = hyphenator(spark, root)
     target = workspace.output_dir(spark, "incremental_scores", workspace.input_key(root))
-    weeks = run_weeks(listing)
-    fetched = listing.select(
-        "path", F.when(F.col("fetched_at").isNotNull(), manifests.week_start(F.col("fetched_at"))).alias("w")
-    )
-    # Texts missing from the listing, or never tracked, belong to the first run.
-    texts_w = texts.join(fetched, "path", "left")
-    current = texts.select("path")
-    runs = weeks or [None]
-    for i, week in enumerate(runs):
-        due = F.col("w") == F.lit(week) if week is not None else F.lit(False)
-        if i == 0:
-            due = due | F.col("w").isNull()
-        batch = texts_w.filter(due).select("path", "value")
-        fresh = scoring.score_texts(batch, hyph)
-        stored = spark.read.parquet(target) if workspace.table_exists(spark, target) else None
-        workspace.replace_table(merge_run(stored, fresh, current), target)
-    return spark.read.parquet(target)
+    spark.createDataFrame([], SCORES).write.mode("ignore").parquet(target)
+    landed = tables.archive_files(spark, root).groupBy("path").agg(F.max("fetched_at").alias("fetched_at"))
+    # Texts missing from the listing, or never tracked, have the empty week.
+    week = F.coalesce(manifests.week_start(F.col("fetched_at")).cast("string"), F.lit("")).alias("week")
+    current = texts.select("path").distinct().join(landed, "path", "left").select("path", week)
+    stored = spark.read.schema(SCORES).parquet(target)
+    due = materialize(current.join(stored, ["path", "week"], "left_anti"))
+    if not due.isEmpty():
+        fresh = score_chosen_files(texts, due.select(F.col("path").alias("location")), hyphenator(spark, root))
+        fresh.join(due, "path").write.mode("append").parquet(target)
+    scores = spark.read.schema(SCORES).parquet(target)
+    return scores.join(current, ["path", "week"], "left_semi").drop("week")

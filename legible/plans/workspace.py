@@ -64,13 +64,3 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     """
     materialize(df).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists at ``path``."""
-    import pyarrow.fs as pafs
-
-    from legible.sources.files import _filesystem
-
-    fs, target = _filesystem(path)
-    return fs.get_file_info(target).type == pafs.FileType.Directory

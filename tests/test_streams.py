@@ -63,3 +63,15 @@ def test_incremental_scores_end_equal_to_full_scoring(spark, small):
     assert got == want
     # Running every weekly run again changes nothing.
     assert sorted(map(tuple, incremental_scores(spark, small).collect())) == want
+
+
+def test_incremental_scores_score_each_landing_once(spark, small, monkeypatch):
+    from legible.plans import weekly
+
+    want = weekly.incremental_scores(spark, small).count()
+
+    def fail(*_):
+        raise AssertionError("nothing has landed since the last run")
+
+    monkeypatch.setattr(weekly, "score_chosen_files", fail)
+    assert weekly.incremental_scores(spark, small).count() == want
