@@ -30,7 +30,10 @@ def offsets(lengths: np.ndarray) -> np.ndarray:
 
 
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[list[str]]:
-    """The texts of a column in lists of about ``limit`` bytes; null counts as empty."""
+    """The texts of a column in lists of about ``limit`` bytes; null counts as empty.
+
+    Afterwards free memory goes back to the system, as Python workers wait for their next task with all they hold.
+    """
     if not len(column):
         return
     sizes = np.asarray(pc.fill_null(pc.binary_length(column), 0), dtype=np.int64)
@@ -38,6 +41,8 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[list[str
     edges = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(column)]
     for start, stop in zip(edges, edges[1:]):
         yield [text or "" for text in column.slice(start, stop - start).to_pylist()]
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 class HashTable:
@@ -106,6 +111,13 @@ class PieceMemo:
         self._most = most
         self._forget()
 
+    @classmethod
+    def forget_last(cls) -> None:
+        """Empty the memo used last, for work that needs none."""
+        if cls._last:
+            cls._last._forget()
+            cls._last = None
+
     def _forget(self) -> None:
         self._rows = _Numbering()
         self._numbers = np.zeros(0, np.int32)
@@ -114,8 +126,7 @@ class PieceMemo:
     def get(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """For texts given as lists of pieces: how many numbers each text has, and all end to end."""
         if PieceMemo._last is not self or len(self._rows) > self._most:
-            if PieceMemo._last:
-                PieceMemo._last._forget()
+            PieceMemo.forget_last()
             PieceMemo._last = self
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
         rows = np.fromiter(map(self._rows.__getitem__, chain.from_iterable(texts)), np.int64, int(counts.sum()))

@@ -28,12 +28,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legible.llm.arrays import offsets, ranges, text_chunks
+from legible.llm.arrays import PieceMemo, offsets, ranges, text_chunks
 
 GRAM = 20
 LOW = np.uint64(0xFFFFFFFF)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 1 << 20
+# Anchors are looked for in so many bytes at once; this takes memory of about a hundred times their size.
+ANCHOR_BYTES = 1 << 18
 # Documents without an id come before all others.
 FIRST = -(1 << 63)
 # Passages sorted together hold about so many bytes.
@@ -154,6 +156,14 @@ def later_copies(passages: list[bytes], places: list[tuple], how: Repeats) -> It
 
 def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring strings with one anchor: text number, first string, strings, hash of the anchor."""
+    part = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts))) // ANCHOR_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    found = [_anchors(texts[low:high], length) for low, high in zip(edges, edges[1:])]
+    owner = np.concatenate([each[0] + low for each, low in zip(found, edges)])
+    return owner, *(np.concatenate([each[column] for each in found]) for column in (1, 2, 3))
+
+
+def _anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     data = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
     strings = np.maximum(sizes - length + 1, 0)
@@ -180,6 +190,7 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    PieceMemo.forget_last()
     for batch in batches:
         done = 0
         for texts in text_chunks(batch.column("text"), CHUNK):
