@@ -16,8 +16,8 @@ level digit, and hyphenation becomes relational:
    size check, so this join never shuffles the words;
 4. keep the highest level per ``(word, gap)`` and count odd gaps per word.
 
-When the words arrive hash-partitioned by word (they do, straight out of a
-``distinct``), steps 2-4 run without any further shuffle.
+Text without spaces, as in Chinese or Japanese books, is one token of any length;
+long words are therefore known by a digest and taken in windows.
 
 Words shorter than ``min_len`` have one syllable; an exception entry fixes the
 breaks of its word outright.
@@ -46,6 +46,11 @@ class HyphenationParams:
 
 DEFAULT_PARAMS = HyphenationParams()
 
+# Characters of a word whose substrings are taken from one row.
+WINDOW = 256
+# Largest size of the words that are broadcast with their breaks.
+BROADCAST_BYTES = 128 << 20
+
 
 def _strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
@@ -122,6 +127,11 @@ def spell_hyphenated(word: Column, breaks: Column) -> Column:
     )
 
 
+def _short_key(word: Column) -> Column:
+    """The word itself, or for a long one its digest after a space, which no word contains."""
+    return F.when(F.length(word) <= 64, word).otherwise(F.concat(F.lit(" "), F.sha2(word, 256)))
+
+
 class Hyphenator:
     """Hyphenates a distinct-word DataFrame against parsed pattern and exception tables."""
 
@@ -152,63 +162,50 @@ class Hyphenator:
         ``min_len`` get no breaks; exception words get their own.
         """
         p = self.params
-        # Materialised once: short words, exception words and pattern words
-        # below are three branches over the same vocabulary.
-        words = materialize(words.select(F.col(word).alias("w")))
-        short = words.filter(F.length("w") < p.min_len)
-        long_ = words.filter(F.length("w") >= p.min_len)
-
-        exc = long_.join(self.exceptions, long_["w"] == self.exceptions["word"], "inner").select(
-            "w",
-            (F.col("syllables") - 1).alias("breaks"),
-            *([_exception_breaks(F.col("hyphenated")).alias("positions")] if with_positions else []),
+        e = self.exceptions
+        words = words.select(F.col(word).alias("w"))
+        # Materialised once: the votes and the result below both start from the vocabulary.
+        words = materialize(
+            words.join(e, F.col("w") == e["word"], "left")
+            .select("w", "hyphenated", "syllables", _short_key(F.col("w")).alias("id"))
+            .repartition("id")
         )
-        pat_words = long_.join(self.exceptions, long_["w"] == self.exceptions["word"], "left_anti")
+        is_short = F.length("w") < p.min_len
+        by_pattern = words.filter(~is_short & F.col("hyphenated").isNull())
 
         L = max(self.longest, 1)
-        # Two plain generators (start, then length) keep substring extraction
-        # inside whole-stage codegen; the wrapped word is computed once per word.
-        starts = pat_words.select(
-            "w",
-            F.length("w").alias("n"),
-            F.concat(F.lit("."), F.col("w"), F.lit(".")).alias("wrapped"),
-        ).select("w", "n", "wrapped", F.explode(F.sequence(F.lit(1), F.col("n") + 2)).alias("i"))
-        spans = starts.select(
-            "w",
-            "n",
-            "wrapped",
-            "i",
-            F.explode(F.sequence(F.lit(1), F.least(F.lit(L), F.col("n") + 3 - F.col("i")))).alias("ln"),
+        # Words are cut into windows that overlap by the longest pattern, so that
+        # the work grows with a word's length and not with its square.
+        windows = (
+            by_pattern.select("id", F.length("w").alias("n"), F.concat(F.lit("."), "w", F.lit(".")).alias("wrapped"))
+            .select("id", "n", "wrapped", F.explode(F.sequence(F.lit(0), F.col("n") + 1, F.lit(WINDOW))).alias("base"))
+            .select("id", "n", "base", F.substring("wrapped", F.col("base") + 1, F.lit(WINDOW + L - 1)).alias("window"))
         )
-        subs = spans.select("w", "n", "i", F.expr("substring(wrapped, i, ln)").alias("s"))
+        # Two plain generators (start, then length) keep substring extraction
+        # inside whole-stage codegen.
+        left = F.col("n") + 2 - F.col("base")
+        starts = windows.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(WINDOW), left))).alias("i"))
+        spans = starts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(L), left + 1 - F.col("i")))).alias("ln"))
+        subs = spans.select("id", "n", (F.col("base") + F.col("i")).alias("at"), F.expr("substring(window, i, ln)").alias("s"))
         votes = subs.join(self.patterns, subs["s"] == self.patterns["letters"], "inner").select(
-            "w", "n", (F.col("i") + F.col("pos") - 2).alias("k"), "level"
+            "id", "n", (F.col("at") + F.col("pos") - 2).alias("k"), "level"
         )
         votes = votes.filter((F.col("k") >= p.left_min) & (F.col("k") <= F.col("n") - p.right_min))
-        gaps = (
-            votes.groupBy("w", "k")
-            .agg(F.max("level").alias("level"))
-            .filter(F.col("level") % 2 == 1)
-        )
-        aggs = [F.count("*").cast("int").alias("breaks")]
+        gaps = votes.groupBy("id", "k").agg(F.max("level").alias("level")).filter(F.col("level") % 2 == 1)
+        aggs = [F.count("*").cast("int").alias("found")]
         if with_positions:
-            aggs.append(F.sort_array(F.collect_list("k")).alias("positions"))
-        found = gaps.groupBy("w").agg(*aggs)
-        from_patterns = pat_words.join(found, "w", "left").select(
-            "w",
-            F.coalesce("breaks", F.lit(0)).alias("breaks"),
-            *(
-                [F.coalesce("positions", F.array().cast("array<int>")).alias("positions")]
-                if with_positions
-                else []
-            ),
-        )
-        short = short.select(
-            "w",
-            F.lit(0).alias("breaks"),
-            *([F.array().cast("array<int>").alias("positions")] if with_positions else []),
-        )
-        return from_patterns.unionByName(exc).unionByName(short)
+            aggs.append(F.sort_array(F.collect_list("k")).alias("found_at"))
+        counted = words.join(gaps.groupBy("id").agg(*aggs), "id", "left")
+
+        def choose(none: Column, exception: Column, found: Column) -> Column:
+            by_rule = F.when(F.col("hyphenated").isNotNull(), exception).otherwise(F.coalesce(found, none))
+            return F.when(is_short, none).otherwise(by_rule)
+
+        out = [F.col("w"), choose(F.lit(0), F.col("syllables") - 1, F.col("found")).alias("breaks")]
+        if with_positions:
+            none = F.array().cast("array<int>")
+            out.append(choose(none, _exception_breaks(F.col("hyphenated")), F.col("found_at")).alias("positions"))
+        return counted.select(*out)
 
 
 def word_syllables(texts: DataFrame, hyphenator: Hyphenator, text: str = "value") -> DataFrame:
@@ -248,15 +245,12 @@ def syllables_per_text(
     """Total syllables of each text over all its word occurrences.
 
     Every occurrence counts ``1 + breaks(lower(token))``, so the total is the
-    word count plus the breaks of the long words. The distinct long words are
-    hyphenated once. Then, depending on the measured size of the words that
-    have breaks:
-
-    * at most ``max_broadcast_words``: that table is broadcast and every text
-      adds up its own words' breaks map-side -- no shuffle of words at all;
-    * more: occurrences are first counted per ``(text, word)`` (map-side
-      partial aggregation), written once, and joined to the break counts on
-      the word (AQE splits the partitions of very frequent words).
+    word count plus the breaks of the long words. Each text is split once, into
+    the number of times it holds each long word. That table is stored and gives
+    both the distinct words to hyphenate and the sums. The words that have
+    breaks are broadcast if there are at most ``max_broadcast_words`` and their
+    size allows it; otherwise both sides meet by word, and AQE splits the
+    partitions of very frequent words.
 
     ``carry`` are extra per-text columns computed in the same projection as
     the word list (e.g. sentence and word counts).
@@ -272,20 +266,12 @@ def syllables_per_text(
     # per exploded word, and keep the whole text on every exploded row.
     per_text = texts.select(F.col(key), *(carry or []), long_words.alias("_long_words"))
     keep = [c for c in per_text.columns if c != "_long_words"]
-    vocab = per_text.select(F.explode("_long_words").alias("w")).distinct()
-    counted = materialize(hyphenator.breaks(vocab).filter(F.col("breaks") > 0).select("w", "breaks"))
-    if counted.limit(max_broadcast_words + 1).count() <= max_broadcast_words:
-        occ = per_text.select(*keep, F.explode_outer("_long_words").alias("w"))
-        joined = occ.join(F.broadcast(counted), "w", "left")
-        return joined.groupBy(*keep).agg(
-            F.coalesce(F.sum("breaks"), F.lit(0)).cast("long").alias("breaks_total")
-        )
-    occ = per_text.select(*keep, F.explode_outer("_long_words").alias("w"))
-    # Written once to the checkpoint folder before the join reads it.
-    per = materialize(occ.groupBy(*keep, "w").agg(F.count("*").alias("occurrences")))
-    joined = per.join(counted, "w", "left")
-    return joined.groupBy(*keep).agg(
-        F.coalesce(F.sum(F.col("occurrences") * F.col("breaks")), F.lit(0)).cast("long").alias(
-            "breaks_total"
-        )
-    )
+    held = per_text.select(*keep, F.explode_outer("_long_words").alias("w"))
+    held = materialize(held.groupBy(*keep, "w").agg(F.count("*").alias("occurrences")))
+    vocab = held.filter("w is not null").select("w").distinct()
+    counted = materialize(hyphenator.breaks(vocab).filter(F.col("breaks") > 0))
+    size = counted.agg(F.count("*").alias("words"), F.coalesce(F.sum(F.octet_length("w")), F.lit(0)).alias("bytes")).first()
+    if size["words"] <= max_broadcast_words and size["bytes"] <= BROADCAST_BYTES:
+        counted = F.broadcast(counted)
+    total = F.coalesce(F.sum(F.col("occurrences") * F.col("breaks")), F.lit(0)).cast("long")
+    return held.join(counted, "w", "left").groupBy(*keep).agg(total.alias("breaks_total"))

@@ -90,3 +90,45 @@ def test_vocabulary_spelling(spark, small, liang):
         assert r.pieces == len(b) + 1
         cuts = [0, *b, len(r.word)]
         assert r.hyphenated == "-".join(r.word[i:j] for i, j in zip(cuts, cuts[1:]))
+
+
+def test_long_words_are_cut_into_windows_without_loss(spark, small, liang):
+    # Made up for the test: text without spaces, as in books whose script has none.
+    vocabulary = [r[0] for r in _rows(os.path.join(small, "book_texts.parquet"), "select value from '{t}' limit 3")]
+    run = "".join("".join(vocabulary).lower().split())
+    tokens = [run[: hy.WINDOW * 2 + n] for n in range(-3, 4)] + [run[:64], run[:65], run[:3000]]
+    words = spark.createDataFrame([(t,) for t in tokens], "w string")
+    got = {r.w: (r.breaks, list(r.positions)) for r in texts.hyphenator(spark, small).breaks(words, with_positions=True).collect()}
+    assert got == {t: (len(liang.breaks(t)), liang.breaks(t)) for t in tokens}
+
+
+def test_a_text_of_one_very_long_word(spark, small):
+    text = "hyphenation" * 90_000
+    books = spark.createDataFrame([("a.txt", text), ("b.txt", "hyphenation" * 9)], "path string, value string")
+    got = {r.path: r.breaks_total for r in hy.syllables_per_text(books, texts.hyphenator(spark, small)).collect()}
+    # Every repetition adds the same breaks, but for those at both ends.
+    once = spark.createDataFrame([("c.txt", "hyphenation" * 10)], "path string, value string")
+    more = hy.syllables_per_text(once, texts.hyphenator(spark, small)).first().breaks_total - got["b.txt"]
+    assert more > 0
+    assert got["a.txt"] == got["b.txt"] + more * (90_000 - 9)
+
+
+def test_sums_are_equal_with_and_without_broadcast(spark, small):
+    books = spark.read.parquet(os.path.join(small, "book_texts.parquet"))
+    sums = [
+        sorted(map(tuple, hy.syllables_per_text(books, texts.hyphenator(spark, small), max_broadcast_words=most).collect()))
+        for most in (0, hy.DEFAULT_BROADCAST_ROWS)
+    ]
+    assert sums[0] == sums[1]
+
+
+def test_chosen_files_are_scored_alike_with_and_without_broadcast(spark, small):
+    from legible.plans.books import score_chosen_files
+
+    books = spark.read.parquet(os.path.join(small, "book_texts.parquet"))
+    choice = books.orderBy("path").limit(7).select(F.col("path").alias("location"))
+    scored = [
+        sorted(map(tuple, score_chosen_files(books, choice, texts.hyphenator(spark, small), most).collect())) for most in (0, 100)
+    ]
+    assert len(scored[0]) == 7
+    assert scored[0] == scored[1]
