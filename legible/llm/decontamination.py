@@ -1,10 +1,10 @@
 """Benchmark leaks: test items that stand in training documents, word for word or edited.
 
-Each run of a few neighbouring word triples of an item gives one seed, the
-triple that is rarest in the corpus. Where a document holds a seed, the passage
-around it is aligned with the item (Smith-Waterman over words), and the score
-says how much of the item is there. Rare seeds keep alignments few, and as they
-lie all along the item, edits in some places leave seeds in others.
+Wherever a document holds three neighbouring words of an item, the passage around
+them is aligned with the item (Smith-Waterman over words), and the score says how
+much of the item is there. Every triple of an item counts, common ones too: an
+edited copy may have no other left. Passages that hold too few of the item's words
+are passed over before they are aligned.
 
 Items are matched in blocks of bounded size; each block is sent to all tasks,
 and every whole document is read against it.
@@ -33,14 +33,13 @@ BETWEEN, BETWEEN_CODE = "\n\0\n", -2
 
 @dataclass(frozen=True)
 class Matching:
-    """``least_score`` is the part of an item that must be found; ``spacing`` triples give one seed.
+    """``least_score`` is the part of an item that must be found.
 
     Found words count 1, other words and gaps -``penalty``.
     ``block_bytes`` bounds the item text that is matched at once.
     """
 
     least_score: float = 0.6
-    spacing: int = 4
     penalty: float = 0.5
     block_bytes: int = 8 << 20
 
@@ -80,10 +79,14 @@ class Items:
         self.ids = [item_id for item_id, _ in rows]
         self.words = [np.fromiter(map(code, words(text)), np.int64) for _, text in rows]
         keys = [self._keys(item) for item in self.words]
-        self.triples, self._numbers = np.unique(np.concatenate([np.zeros(0, np.int64), *keys]), return_inverse=True)
-        self._starts = offsets(np.array([len(each) for each in keys], np.int64))
-        self._table = HashTable(self.triples, np.arange(len(self.triples)))
-        self._seeds: dict[int, list[tuple[int, int]]] = {}
+        triples, numbers = np.unique(np.concatenate([np.zeros(0, np.int64), *keys]), return_inverse=True)
+        self._table = HashTable(triples, np.arange(len(triples)))
+        # Where each triple stands: items and places in them, in order of the triples.
+        order = np.argsort(numbers, kind="stable")
+        sizes = np.array([len(each) for each in keys], np.int64)
+        self._items = np.repeat(np.arange(len(keys)), sizes)[order]
+        self._places = order - offsets(sizes)[self._items]
+        self._ends = offsets(np.bincount(numbers, minlength=len(triples)))
 
     def _keys(self, codes: np.ndarray) -> np.ndarray:
         """A number for each triple of neighbouring words; -1 where a word is in no item."""
@@ -103,36 +106,27 @@ class Items:
         triples[at] = self._table.get(keys[at])
         return codes, triples
 
-    def choose_seeds(self, counts: np.ndarray, spacing: int) -> None:
-        """Keep the rarest of each ``spacing`` neighbouring triples of an item."""
-        seeds = defaultdict(list)
-        for item, (start, stop) in enumerate(zip(self._starts, self._starts[1:])):
-            numbers = self._numbers[start:stop]
-            for low in range(0, len(numbers), spacing):
-                at = low + int(counts[numbers[low : low + spacing]].argmin())
-                seeds[int(numbers[at])].append((item, at))
-        self._seeds = dict(seeds)
-        self._is_seed = np.zeros(len(self.triples) + 1, bool)
-        self._is_seed[list(seeds)] = True
-
-    def with_seeds(self, texts: list[str]) -> np.ndarray:
-        """Which texts hold a seed."""
+    def with_triples(self, texts: list[str]) -> np.ndarray:
+        """Which texts hold a triple of an item."""
         codes, triples = self.read(BETWEEN.join(text.replace("\0", " ") for text in texts))
         ends = np.flatnonzero(codes == BETWEEN_CODE)
-        return np.unique(np.searchsorted(ends, np.flatnonzero(self._is_seed[triples])))
+        return np.unique(np.searchsorted(ends, np.flatnonzero(triples >= 0)))
 
     def leaks(self, text: str, how: Matching) -> Iterator[tuple[int, float, int, int]]:
         """Items found in a text: item id, score, first word, words; the best place of each item."""
         codes, triples = self.read(text)
         tried: dict[int, list[int]] = defaultdict(list)
         best: dict[int, tuple[float, int, int]] = {}
-        for place in np.flatnonzero(self._is_seed[triples]):
-            for item, at in self._seeds[int(triples[place])]:
+        for place in np.flatnonzero(triples >= 0).tolist():
+            here = slice(*self._ends[triples[place] : triples[place] + 2])
+            for item, at in zip(self._items[here].tolist(), self._places[here].tolist()):
                 target = self.words[item]
-                slack = len(target) // 4 + 2
-                start = int(place) - at
-                if any(abs(start - other) <= slack // 2 for other in tried[item][-4:]):
+                near = len(target) // 8 + 1
+                start = place - at
+                if any(abs(start - other) <= near for other in tried[item][-4:]):
                     continue
+                # As many words as can be added to the item before it scores too little.
+                slack = near + int((1 - how.least_score) * len(target) / how.penalty)
                 tried[item].append(start)
                 low = max(0, start - slack)
                 passage = codes[low : start + len(target) + slack]
@@ -169,27 +163,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, how: Matching = Match
 
 
 def _leaks_of_block(texts: DataFrame, items: Items, how: Matching) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(items.triples) + 1, np.int64)
-        for batch in batches:
-            for chunk in text_chunks(batch.column("text")):
-                counts += np.bincount(items.read(BETWEEN.join(chunk))[1] + 1, minlength=len(counts))
-        there = np.flatnonzero(counts[1:])
-        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(counts[1:][there])], ["triple", "n"])
-
-    counted = texts.select("text").mapInArrow(count, "triple bigint, n bigint").groupBy("triple").agg(F.sum("n").alias("n"))
-    counts = np.zeros(len(items.triples), np.int64)
-    for row in counted.toLocalIterator():
-        counts[row["triple"]] = row["n"]
-    items.choose_seeds(counts, how.spacing)
-
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for chunk in text_chunks(batch.column("text")):
                 doc_ids = batch.column("doc_id").slice(done, len(chunk)).to_pylist()
                 done += len(chunk)
-                rows = [(doc_ids[i], *leak) for i in items.with_seeds(chunk) for leak in items.leaks(chunk[i], how)]
+                rows = [(doc_ids[i], *leak) for i in items.with_triples(chunk) for leak in items.leaks(chunk[i], how)]
                 columns = list(zip(*rows)) or [[]] * 5
                 types = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
                 names = ["doc_id", "item_id", "score", "first_word", "n_words"]

@@ -44,3 +44,16 @@ def test_planted_items_are_found(spark):
         assert {(r.doc_id, r.item_id) for r in found} == expected
         assert len(found) == len(expected) + 2  # the last document with a leak stands twice
     assert d.find_leaks(documents, benchmark.limit(0)).count() == d.find_leaks(documents.limit(0), benchmark).count() == 0
+
+
+def test_edited_copies_are_found_whatever_else_the_corpus_holds(spark):
+    # Made-up items, with every sixth word replaced, or a word added after every third.
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(42))) for i in range(3)]
+    replaced = lambda text: " ".join("new" if k % 6 == 2 else w for k, w in enumerate(text.split()))
+    added = lambda text: " ".join(w + " new" * (k % 3 == 2) for k, w in enumerate(text.split()))
+    rows = [(0, replaced(items[0][1])), (1, replaced(items[1][1])), (11, items[1][1]), (2, added(items[2][1]))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = d.find_leaks(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (11, 1), (2, 2)}
+    scores = {r.doc_id: (round(r.score, 2), r.n_words) for r in found}
+    assert scores == {0: (0.75, 42), 1: (0.75, 42), 11: (1.0, 42), 2: (0.85, 55)}
