@@ -9,7 +9,9 @@ that is the texts' weighted Jaccard similarity. Only the earliest darts are
 thrown, about ``k log k`` for a text of any length.
 
 Texts whose signatures agree in all coordinates of a band are compared, in large
-bands only with the band's leader, so that no group is expanded into all pairs.
+bands first with the band's leader. That puts most of a group into one class. The
+texts of a large band that are still in different classes are then compared in
+blocks, each within one task, so that no group is expanded into a row for each pair.
 """
 
 from __future__ import annotations
@@ -38,7 +40,8 @@ class Matching:
     A pair of similarity s shares one of ``bands`` bands of ``rows`` coordinates
     with probability 1 - (1 - s**rows)**bands: 0.9999 at 0.8. Signatures alone
     decide unless their estimate is within ``margin`` of ``similarity``; then
-    the whole texts are compared. Bands of up to ``small`` texts compare all.
+    the whole texts are compared. Bands of up to ``small`` texts compare all
+    pairs at once, larger ones in blocks of about ``block_bytes`` of text.
     """
 
     similarity: float = 0.8
@@ -46,6 +49,7 @@ class Matching:
     rows: int = 5
     margin: float = 0.12
     small: int = 8
+    block_bytes: int = 8 << 20
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -172,8 +176,10 @@ def near_copies(documents: DataFrame, how: Matching = Matching()) -> DataFrame:
     # Texts with equal signatures go on as one.
     equal = signed.filter("signature is not null").groupBy("same").agg(F.min("doc_id").alias("id"))
     leaders = signed.join(equal, "same").filter("doc_id = id").select("id", "signature", "bands").dropDuplicates(["id"])
-    pairs = _candidates(leaders.select("id", F.explode("bands").alias("band")), how)
-    links = _stored(_links(pairs, leaders.select("id", "signature"), texts, how))
+    members = leaders.select("id", F.explode("bands").alias("band"))
+    links = _stored(_links(_candidates(members, how), leaders.select("id", "signature"), texts, how))
+    classes = connected_components(leaders.select("id"), links)
+    links = links.unionByName(_stored(_links_between_classes(members, classes, texts, how)))
     copies = signed.filter("signature is not null").join(equal, "same").select(F.col("doc_id").alias("src"), F.col("id").alias("dst"))
     links = links.select("src", "dst").unionByName(copies.filter("src != dst"))
     classes = connected_components(signed.select(F.col("doc_id").alias("id")), links)
@@ -215,3 +221,67 @@ def _links(pairs: DataFrame, leaders: DataFrame, texts: DataFrame, how: Matching
         unsure = unsure.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")), side)
     exact = unsure.filter(similarity(F.col("src_text"), F.col("dst_text")) >= how.similarity)
     return sure.unionByName(exact.select("src", "dst")).distinct()
+
+
+def _links_between_classes(members: DataFrame, classes: DataFrame, texts: DataFrame, how: Matching) -> DataFrame:
+    """Links that join the ``classes`` (id, label) wherever similar texts of a large band are in different ones.
+
+    Of two such texts, one at least is outside the band's largest class. Those
+    texts, in blocks, meet all texts of the band, in blocks too.
+    """
+    large = members.groupBy("band").agg(F.count("*").alias("n")).filter(F.col("n") > how.small).select("band")
+    inside = members.join(large, "band").join(classes, "id")
+    sizes = inside.groupBy("band", "label").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("band").agg(F.max(F.struct("n", "label")).alias("main"), F.count("*").alias("classes"))
+    main = main.filter("classes > 1").select("band", F.col("main.label").alias("main"))
+    apart = _stored(inside.join(main, "band").select("band", "id", "label", (F.col("label") != F.col("main")).alias("outside")))
+    wanted = texts.withColumnRenamed("doc_id", "id").join(apart.select("id").distinct(), "id")
+    wanted = _stored(wanted.withColumn("bytes", F.octet_length("text")))
+    blocks = lambda size: F.ceil(F.greatest(size, F.lit(1)) / how.block_bytes).cast("int")
+    weights = apart.join(wanted.select("id", "bytes"), "id").groupBy("band")
+    weights = weights.agg(
+        blocks(F.sum("bytes")).alias("blocks"), blocks(F.sum(F.when(F.col("outside"), F.col("bytes")))).alias("outer_blocks")
+    )
+    block = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    numbers = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    meets = F.transform(numbers("outer_blocks"), lambda other: F.struct(block("blocks").alias("block"), other.alias("outer")))
+    met = F.transform(numbers("blocks"), lambda other: F.struct(other.alias("block"), block("outer_blocks").alias("outer")))
+    cells = F.when(F.col("outside"), F.array_union(meets, met)).otherwise(meets)
+    dealt = apart.join(weights, "band").select("band", "id", "label", "outside", F.explode(cells).alias("cell"))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        ids = cell.column("id").to_numpy()
+        found = joining_pairs(
+            cell.column("text").combine_chunks(), cell.column("label").to_numpy(), cell.column("outside").to_numpy(), how.similarity
+        )
+        one, other = ids[found[:, 0]], ids[found[:, 1]]
+        return pa.table({"src": np.minimum(one, other), "dst": np.maximum(one, other)})
+
+    dealt = dealt.join(wanted.select("id", "text"), "id")
+    return dealt.groupBy("band", "cell").applyInArrow(compare, "src bigint, dst bigint").distinct()
+
+
+def joining_pairs(texts: pa.Array, labels: np.ndarray, outside: np.ndarray, least: float) -> np.ndarray:
+    """Pairs of similar texts that join all classes they can, from comparing each text ``outside`` with all others."""
+    parts, done = [], 0
+    for chunk in text_chunks(texts):
+        rows, units = shingles(chunk)
+        parts.append((rows + done, units))
+        done += len(chunk)
+    rows, units = (np.concatenate(part) for part in zip(*parts))
+    _, units = np.unique(units, return_inverse=True)
+    sizes, holders = np.bincount(rows, minlength=done), np.bincount(units)
+    begin, first = offsets(sizes), offsets(holders)
+    holding = rows[np.argsort(units, kind="stable")]
+    labels, found = labels.copy(), []
+    for text in np.flatnonzero(outside):
+        own = units[begin[text] : begin[text + 1]]
+        own = own[holders[own] > 1]
+        if len(own) < least * sizes[text] or (labels == labels[text]).all():
+            continue  # too much of it is in no other text, or nothing is left to join
+        common = np.bincount(holding[ranges(first[own], holders[own])], minlength=done)
+        for other in np.flatnonzero(common / np.maximum(1, sizes[text] + sizes - common) >= least):
+            if labels[other] != labels[text]:
+                found.append((text, other))
+                labels[labels == labels[other]] = labels[text]
+    return np.array(found, np.int64).reshape(-1, 2)

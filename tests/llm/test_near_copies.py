@@ -23,6 +23,21 @@ def test_signatures_estimate_similarity():
     assert not signed[2].any() and signed[3].all()
 
 
+def classes_of_all_pairs(texts: list) -> list[int]:
+    """Classes by union of all similar pairs."""
+    sets = []
+    for text in texts:
+        where, units = minhash.shingles([text or ""])
+        sets.append(set(units.tolist()))
+    classes = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if c == high else c for c in classes]
+    return classes
+
+
 def test_classes_hold_all_similar_pairs(spark):
     rng = random.Random(2)
     run = lambda n: [f"word{rng.randint(0, 9999)}" for _ in range(n)]
@@ -39,17 +54,22 @@ def test_classes_hold_all_similar_pairs(spark):
     rows = minhash.near_copies(df).collect()
     found = {r.doc_id: r.class_id for r in rows}
     assert len(rows) == len(texts) + 1 and found[None] is None
-    sets = []
-    for text in texts:
-        where, units = minhash.shingles([text or ""])
-        sets.append(set(units.tolist()))
-    classes = list(range(len(texts)))  # by union of all similar pairs
-    for a in range(len(texts)):
-        for b in range(a):
-            if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
-                low, high = sorted((classes[a], classes[b]))
-                classes = [low if c == high else c for c in classes]
-    assert [found[i] for i in range(len(texts))] == classes
+    assert [found[i] for i in range(len(texts))] == classes_of_all_pairs(texts)
+
+
+@pytest.mark.parametrize("block_bytes", [8 << 20, 50_000])
+def test_large_bands_join_texts_that_are_far_from_their_leader(spark, block_bytes):
+    rng = random.Random(5)
+    base = [f"word{i}" for i in range(200)]
+    texts = []
+    for _ in range(300):
+        edited = list(base)
+        for place in rng.sample(range(200), rng.choice((3, 4))):
+            edited[place] = f"edit{rng.random()}"
+        texts.append(" ".join(edited))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.class_id for r in minhash.near_copies(df, minhash.Matching(block_bytes=block_bytes)).collect()}
+    assert [found[i] for i in range(len(texts))] == classes_of_all_pairs(texts)
 
 
 @pytest.mark.parametrize("rows", ["all", "none"])
