@@ -31,19 +31,20 @@ class Bands:
     ``limits`` has (bytes, lowest, highest) in order of length; between two
     lengths, limits are interpolated over the logarithm of the length. A text
     is rejected if its own ratio is outside, or if more than ``bad_chunks`` of
-    its full chunks of ``chunk`` bytes are.
+    its full chunks of ``chunk`` bytes are. The lowest ratios lie below those of
+    stories, manuals and licences, which repeat their terms.
     """
 
     limits: tuple[tuple[int, float, float], ...] = (
-        (100, 0.55, 2.00),
-        (300, 0.52, 1.20),
-        (600, 0.50, 0.95),
-        (1_200, 0.48, 0.85),
-        (2_500, 0.455, 0.75),
-        (5_000, 0.43, 0.70),
-        (10_000, 0.41, 0.68),
-        (20_000, 0.39, 0.66),
-        (100_000, 0.34, 0.64),
+        (100, 0.50, 2.00),
+        (300, 0.28, 1.20),
+        (600, 0.27, 0.95),
+        (1_200, 0.26, 0.85),
+        (2_500, 0.25, 0.75),
+        (5_000, 0.24, 0.70),
+        (10_000, 0.22, 0.68),
+        (20_000, 0.20, 0.66),
+        (100_000, 0.16, 0.64),
     )
     chunk: int = 2_048
     bad_chunks: float = 0.3

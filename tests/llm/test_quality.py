@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pydoc_data.topics import topics
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,14 @@ def test_long_junk_is_rejected_in_part_of_a_text(spark, medium):
     assert kept == {0: True, 1: False}
 
 
+def test_manuals_are_no_repeats(spark):
+    paragraphs = [" ".join(part.split()) for text in topics.values() for part in text.split("\n\n")]
+    prose = list(dict.fromkeys(part for part in paragraphs if len(part) > 150 and part.endswith(".")))
+    texts = ["\n".join(prose[start : start + size]) for size in (2, 10, 40, 160) for start in range(0, len(prose) - size, size)]
+    df = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert df.filter(~quality.measure(F.col("text")).ratio_kept).count() == 0
+
+
 def test_verdicts_follow_labels(spark, medium):
     labels = spark.read.parquet(f"{medium}/labels.parquet")
     rows = queries.text_quality(spark, medium).join(labels, "doc_id").filter("not base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
