@@ -14,7 +14,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legible.llm import bpe, decontamination, main_text, minhash, packing, quality, suffixes, toxicity, urls, wordpiece
+from legible.llm import (
+    bpe,
+    conversations,
+    decontamination,
+    main_text,
+    minhash,
+    mixing,
+    packing,
+    periodic,
+    quality,
+    suffixes,
+    toxicity,
+    urls,
+    wordpiece,
+)
 from legible.plans.workspace import output_dir
 from legible.sources.tables import table_path
 
@@ -150,3 +164,34 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
     return minhash.near_copies(documents(spark, root))
+
+
+def word_loops(docs: DataFrame) -> DataFrame:
+    """How many periodic runs of words each text has, its most repetitive one, and digests of all runs and of what is left."""
+    found = docs.select("doc_id", periodic.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    most = F.reduce(
+        "runs",
+        F.try_element_at("runs", F.lit(1)),
+        lambda best, run: F.when(run.length * best.period > best.length * run.period, run).otherwise(best),
+    )
+    line = lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n"))
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "most.*",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("kept").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mix by source weights takes of each document."""
+    return mixing.mix(documents(spark, root)).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
+
+
+def shared_beginnings(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """What storing the common beginnings of conversations once would save, at each turn where they part."""
+    return conversations.prefix_tree(turns, ids).withColumnRenamed("saved_bytes", "saved_tokens")
