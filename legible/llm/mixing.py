@@ -4,11 +4,11 @@ Every source gets a target, in words. Its documents then all have the same
 expected number of copies, target / size of the source. These add up along the
 source from one random offset, and a document is taken once for every whole
 number that the sum passes. The copies so differ from their expected number by
-less than one in any stretch of the source. As documents stand in order of
-size, the words taken come near the target too.
+less than one in any stretch of the source. Documents differ in size, so of several
+random offsets the one counts whose words come nearest to the target.
 
-The sum needs no task that sees a whole source: documents are ranked in slots of
-similar size, and the small table of slots tells how many stand before each.
+The sum needs no task that sees a whole source: documents are ranked within slices,
+and the small table of slices tells how many stand before each.
 """
 
 from __future__ import annotations
@@ -29,15 +29,15 @@ class Mixture:
     """Sources in the order of their names (null last) weigh ``weights``, repeating.
 
     Together they get as many words as all documents have, but none more than
-    ``most`` times its own. ``seed`` fixes the random offsets. Slots hold the
-    documents of a source whose sizes differ by less than a tenth, dealt over
-    ``slices``.
+    ``most`` times its own. ``seed`` fixes the ``draws`` random offsets and the
+    order of documents, which are dealt over ``slices`` for each source.
     """
 
     weights: Sequence[int] = (1, 2, 3)
     most: int = 3
     seed: int = 0
-    slices: int = 64
+    draws: int = 32
+    slices: int = 512
 
 
 def word_count(text: Column) -> Column:
@@ -72,17 +72,13 @@ def mix(docs: DataFrame, mixture: Mixture = Mixture(), key: str = "doc_id") -> D
     documents without a source form one of their own, and rows that repeat count each time. The
     same rows and seed give the same mix, however they are stored. An empty table gives no rows.
     """
-    sized = docs.select(key, "source", word_count(F.col("text")).alias("size"))
-    sized = materialize(
-        sized.withColumn("band", F.floor(8 * F.log2(F.col("size") + 1)))
-        .withColumn("order", F.xxhash64(F.lit(mixture.seed), F.col(key)))
-        .withColumn("slice", F.pmod("order", F.lit(mixture.slices)))
-    )
-    slot = ["source", "band", "slice"]
-    slots = sized.groupBy(*slot).agg(F.count("*").alias("n"), F.sum("size").alias("words"))
-    targets = source_targets(slots.groupBy("source").agg(F.sum("words").alias("source_size")), mixture)
-    earlier = Window.partitionBy("source").orderBy("band", "slice").rowsBetween(Window.unboundedPreceding, -1)
-    slots = slots.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    sized = docs.select(key, "source", word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(mixture.seed), F.col(key)).alias("order"))
+    sized = materialize(sized.withColumn("slice", F.pmod("order", F.lit(mixture.slices))))
+    slot = ["source", "slice"]
+    parts = sized.groupBy(*slot).agg(F.count("*").alias("n"), F.sum("size").alias("words"))
+    targets = source_targets(parts.groupBy("source").agg(F.sum("words").alias("source_size")), mixture)
+    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
 
     def beside(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
         """Equal sources meet, null ones included."""
@@ -90,16 +86,25 @@ def mix(docs: DataFrame, mixture: Mixture = Mixture(), key: str = "doc_id") -> D
         same = [F.col(name).eqNullSafe(F.col(f"its_{name}")) for name in columns]
         return left.join(right, same).drop(*(f"its_{name}" for name in columns))
 
-    slots = beside(slots, targets, ["source"]).drop("n", "words")
-    rank = F.row_number().over(Window.partitionBy(*slot).orderBy("size", "order", key))
-    ranked = beside(sized.withColumn("rank", rank), slots, slot)
-    offset = F.pmod(F.xxhash64(F.lit(mixture.seed), F.lit("offset"), F.col("source")), F.lit(1 << 16)) / (1 << 16)
+    parts = beside(parts, targets, ["source"]).drop("n", "words")
+    rank = F.row_number().over(Window.partitionBy(*slot).orderBy("order", key, "size"))
+    ranked = beside(sized.withColumn("rank", rank), parts, slot)
     each = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    passed = lambda count: F.floor(count * each + offset)
     at = F.col("before") + F.col("rank")
-    # Rounding of very long sums must not add a copy.
-    copies = F.least(passed(at) - passed(at - 1), F.ceil(each))
-    return ranked.select(key, "size", "source", "source_size", "target", copies.cast("bigint").alias("copies"))
+
+    def copies(offset: Column) -> Column:
+        """Whole numbers passed on the way to this document; rounding of very long sums must not add one."""
+        return F.least(F.floor(at * each + offset) - F.floor((at - 1) * each + offset), F.ceil(each))
+
+    draws = [F.pmod(F.xxhash64(F.lit(mixture.seed), F.lit(i), F.col("source")), F.lit(1 << 16)) / (1 << 16) for i in range(mixture.draws)]
+    taken = ranked.groupBy("source").agg(
+        F.first("target").alias("target"), *(F.sum(copies(draw) * F.col("size")).alias(f"taken_{i}") for i, draw in enumerate(draws))
+    )
+    missed = F.array_min(F.array(*(F.struct(F.abs(F.col(f"taken_{i}") - F.col("target")), draw) for i, draw in enumerate(draws))))
+    nearest = taken.select("source", missed.getField("col2").alias("offset"))
+    return beside(ranked, nearest, ["source"]).select(
+        key, "size", "source", "source_size", "target", copies(F.col("offset")).cast("bigint").alias("copies")
+    )
 
 
 def repeat(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -57,7 +57,7 @@ def test_mix_meets_its_targets(spark, medium):
     for row in per_source.collect():
         assert row.source_size == row.words
         assert abs(row.copies - row.n * row.target / row.source_size) < 1
-        assert abs(row.taken - row.target) <= 2 * row.largest
+        assert abs(row.taken - row.target) <= row.largest
     assert sorted(mix(docs.repartition(7)).collect(), key=str) == sorted(mixed.collect(), key=str)
 
 
