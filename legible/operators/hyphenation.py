@@ -1,23 +1,15 @@
-"""Syllables as Liang hyphenation pieces, computed as Spark joins.
+"""Syllables as Liang hyphenation pieces.
 
 Liang's method (F. M. Liang, *Word Hy-phen-a-tion by Com-put-er*, 1983) finds
 the places where a word may break: every pattern that occurs in the word,
 wrapped in ``.`` edge marks, votes a level on the gap it covers; each gap
-keeps its highest vote and odd levels are breaks. A word of ``n`` characters
-has ``breaks + 1`` syllables.
+keeps its highest vote and odd levels are breaks. A word of ``n`` breaks has
+``n + 1`` syllables.
 
-Here the pattern file becomes a table ``(letters, pos, level)``, one row per
-level digit, and hyphenation becomes relational:
-
-1. take the *distinct* words (hyphenation depends only on the lower-cased
-   token, so a corpus of billions of occurrences needs it once per word);
-2. explode every substring of the wrapped word up to the longest pattern;
-3. join that to the pattern table -- a fixed-size table, broadcast after a
-   size check, so this join never shuffles the words;
-4. keep the highest level per ``(word, gap)`` and count odd gaps per word.
-
-Text without spaces, as in Chinese or Japanese books, is one token of any length;
-long words are therefore known by a digest and taken in windows.
+Pattern and exception files are parsed by Spark into two small tables, whose
+size does not depend on the texts. Every task gets them whole, as a letter tree,
+so a text's syllables are counted where the text is read and nothing is
+shuffled. All characters of a text walk the tree at the same time.
 
 Words shorter than ``min_len`` have one syllable; an exception entry fixes the
 breaks of its word outright.
@@ -25,14 +17,16 @@ breaks of its word outright.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legible.functions.text import words as split_words
-from legible.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from legible.operators.lineage import materialize
 
 
 @dataclass(frozen=True)
@@ -46,10 +40,12 @@ class HyphenationParams:
 
 DEFAULT_PARAMS = HyphenationParams()
 
-# Characters of a word whose substrings are taken from one row.
-WINDOW = 256
-# Largest size of the words that are broadcast with their breaks.
-BROADCAST_BYTES = 128 << 20
+# Rows that a parsed pattern or exception table may have; real files have some thousands.
+MOST_RULES = 1_000_000
+# Characters that walk the tree at once; a text is cut at the next space.
+CHUNK = 1 << 20
+# Levels of exceptions, which overrule all patterns.
+EXCEPTION = 1_000
 
 
 def _strip_ws(c: Column) -> Column:
@@ -102,18 +98,6 @@ def exception_table(exceptions: DataFrame, column: str = "entry") -> DataFrame:
     )
 
 
-def _exception_breaks(hyphenated: Column) -> Column:
-    """Break positions of an exception spelling: after each piece but the last."""
-    pieces = F.split(hyphenated, "-", -1)
-    ends = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(pieces) - 1, F.lit(1))),
-        lambda j: F.aggregate(
-            F.slice(pieces, 1, j), F.lit(0), lambda acc, p: acc + F.length(p)
-        ),
-    )
-    return F.when(F.size(pieces) > 1, ends).otherwise(F.array().cast("array<int>"))
-
-
 def spell_hyphenated(word: Column, breaks: Column) -> Column:
     """Insert ``-`` after each break position of ``word``."""
     starts = F.concat(F.array(F.lit(0)), breaks)
@@ -127,151 +111,187 @@ def spell_hyphenated(word: Column, breaks: Column) -> Column:
     )
 
 
-def _short_key(word: Column) -> Column:
-    """The word itself, or for a long one its digest after a space, which no word contains."""
-    return F.when(F.length(word) <= 64, word).otherwise(F.concat(F.lit(" "), F.sha2(word, 256)))
+class _Rules:
+    """Patterns and exceptions as a tree of letters, walked from every character of a text.
 
+    A space stands for the edges of the words beside it. Edge marks of patterns also match a
+    full stop, as those of a word wrapped in full stops do. An exception is a pattern of a
+    whole word that votes on all of its gaps.
+    """
 
-class Hyphenator:
-    """Hyphenates a distinct-word DataFrame against parsed pattern and exception tables."""
-
-    def __init__(
-        self,
-        patterns: DataFrame,
-        exceptions: DataFrame,
-        params: HyphenationParams = DEFAULT_PARAMS,
-    ):
+    def __init__(self, patterns: tuple, exceptions: tuple, params: HyphenationParams):
         self.params = params
-        # Both tables are small and fixed; they are materialised once (cutting
-        # their lineage) and measured before being broadcast.
-        patterns = materialize(patterns)
-        exceptions = materialize(exceptions)
-        size = patterns.agg(F.count("*").alias("n"), F.max(F.length("letters")).alias("m")).first()
-        self.longest = int(size["m"] or 0)
-        self.patterns = F.broadcast(patterns) if size["n"] <= DEFAULT_BROADCAST_ROWS else patterns
-        self.exceptions = broadcast_if_small(exceptions)
+        votes: dict[str, dict[int, int]] = {}
+        for letters, pos, level in patterns:
+            edges = [(f" {letters[1:]}", 1, len(letters))] if letters[:1] == "." and len(letters) > 1 else []
+            for spelling, first, last in [(letters, 0, len(letters)), *edges]:
+                for ending in {spelling, spelling[:-1] + " " if spelling[-1:] == "." and len(spelling) > 1 else spelling}:
+                    if first <= pos <= last - ending.endswith(" "):
+                        held = votes.setdefault(ending, {})
+                        held[pos] = max(level, held.get(pos, 0))
+        for word, hyphenated in exceptions:
+            if word and " " not in word:
+                ends = np.cumsum([len(piece) for piece in hyphenated.split("-")[:-1]], dtype=int).tolist()
+                # An odd level for a break, higher by two for each further one at the same place.
+                votes[f" {word} "] = {k + 1: EXCEPTION + max(0, 2 * ends.count(k) - 1) for k in range(len(word) + 1)}
+        letters = sorted(set("".join(votes)) | {" "})
+        self.codes = np.zeros(0x110000, np.int32)
+        self.codes[[ord(letter) for letter in letters]] = np.arange(1, len(letters) + 1)
+        self.space = self.codes[ord(" ")]
+        tree, ends = [{}], {}
+        for spelling, held in votes.items():
+            node = 0
+            for code in self.codes[[ord(letter) for letter in spelling]].tolist():
+                if code not in tree[node]:
+                    tree[node][code] = len(tree)
+                    tree.append({})
+                node = tree[node][code]
+            ends[node] = sorted(held.items())
+        # Node 0 is the root; as no letter leads back to it, it also means that there is no way on.
+        self.next = np.zeros((len(tree), len(letters) + 1), np.int32)
+        for node, ways in enumerate(tree):
+            self.next[node, list(ways)] = list(ways.values())
+        most = max(map(len, ends.values()), default=0)
+        self.places = np.zeros((most, len(tree)), np.int32)
+        self.levels = np.zeros((most, len(tree)), np.int16)
+        for node, held in ends.items():
+            self.places[: len(held), node], self.levels[: len(held), node] = np.array(held).T
+
+    def breaks(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The word (numbered from 0) and the number of its characters before each break, in order."""
+        codes = self.codes[np.frombuffer(f" {text} \0".encode("utf-32-le"), "<u4")]
+        spaces = np.flatnonzero(codes == self.space)
+        sizes = np.diff(spaces) - 1
+        # The space before a word belongs to it here; short words have no breaks.
+        at = np.flatnonzero(np.repeat(sizes >= self.params.min_len, sizes + 1))
+        node, step, width = np.zeros(len(at), np.int32), 0, self.next.shape[1]
+        gaps, levels = [np.zeros(0, at.dtype)], [np.zeros(0, np.int16)]
+        while len(at):
+            node = self.next.ravel()[node * width + codes[at + step]]
+            on = np.flatnonzero(node)
+            at, node, step = at[on], node[on], step + 1
+            for places, strengths in zip(self.places, self.levels):
+                strength = strengths[node]
+                voting = np.flatnonzero(strength)
+                if not len(voting):
+                    break
+                gaps.append(at[voting] + places[node[voting]])
+                levels.append(strength[voting])
+        gaps, votes = np.concatenate(gaps), np.concatenate(levels)
+        levels = np.zeros(len(codes) + 1, np.int16)
+        # Of several votes on a gap the last one stays, which is the highest.
+        rising = np.argsort(votes, kind="stable")
+        levels[gaps[rising]] = votes[rising]
+        gaps = np.flatnonzero(levels % 2)
+        word = np.searchsorted(spaces, gaps) - 1
+        before, size = gaps - spaces[word] - 1, sizes[word]
+        fixed = levels[gaps] > EXCEPTION
+        inside = (before >= self.params.left_min) & (before <= size - self.params.right_min)
+        good = fixed | inside
+        times = np.where(fixed, (levels[gaps] - EXCEPTION + 1) // 2, 1)[good]
+        return np.repeat(word[good], times), np.repeat(before[good], times)
+
+
+def _chunks(text: str) -> Iterator[str]:
+    """A text in parts of whole words."""
+    start = 0
+    while start <= len(text):
+        stop = text.find(" ", start + CHUNK)
+        stop = len(text) if stop < 0 else stop
+        yield text[start:stop]
+        start = stop + 1
+
+
+@lru_cache(maxsize=1)
+def _rules(patterns: tuple, exceptions: tuple, params: HyphenationParams) -> _Rules:
+    """The rules that a Python worker used last."""
+    return _Rules(patterns, exceptions, params)
+
+
+class Hyphenator:
+    """Liang's rules from parsed pattern and exception tables, as functions of columns.
+
+    Both tables are read once, here. They are parameters of the method and must have at most ``MOST_RULES`` rows.
+    """
+
+    def __init__(self, patterns: DataFrame, exceptions: DataFrame, params: HyphenationParams = DEFAULT_PARAMS):
+        def rules(table: DataFrame, *columns: str) -> tuple:
+            rows = tuple(sorted(map(tuple, table.select(*columns).limit(MOST_RULES + 1).collect())))
+            if len(rows) > MOST_RULES:
+                raise ValueError(f"more than {MOST_RULES} hyphenation rules: is this a pattern file?")
+            return rows
+
+        self._rules = rules(patterns, "letters", "pos", "level"), rules(exceptions, "word", "hyphenated"), params
 
     @classmethod
     def from_raw(cls, raw_patterns: DataFrame, raw_exceptions: DataFrame, params=DEFAULT_PARAMS):
         return cls(pattern_table(raw_patterns), exception_table(raw_exceptions), params)
 
+    def positions(self, word: Column) -> Column:
+        """Where a word may break, as an array of the numbers of characters before each break."""
+        rules = self._rules
+
+        @F.arrow_udf("array<int>")
+        def positions(words: pa.Array) -> pa.Array:
+            # Words hold no spaces, so a column of them is a text.
+            words = [(word or "").replace(" ", "\0") for word in words.to_pylist()]
+            number, before = _rules(*rules).breaks(" ".join(words)) if words else (np.zeros(0, int), np.zeros(0, int))
+            ends = np.searchsorted(number, np.arange(len(words) + 1)).astype(np.int32)
+            return pa.ListArray.from_arrays(pa.array(ends), pa.array(before.astype(np.int32)))
+
+        return positions(F.lower(word))
+
+    def tally(self, text: Column) -> Column:
+        """Over all words of a text, repeats included: ``breaks``, and ``complex`` words of three syllables or more."""
+        rules = self._rules
+
+        @F.arrow_udf("struct<breaks bigint, complex bigint>")
+        def tally(texts: pa.Array) -> pa.Array:
+            found, breaks = [], _rules(*rules).breaks
+            for text in texts:
+                counts = [np.bincount(breaks(part)[0]) for part in _chunks(text.as_py() or "")]
+                found.append((sum(int(c.sum()) for c in counts), sum(int((c > 1).sum()) for c in counts)))
+            columns = np.array(found, np.int64).reshape(-1, 2).T
+            return pa.StructArray.from_arrays([pa.array(column) for column in columns], ["breaks", "complex"])
+
+        return tally(F.lower(text))
+
     def breaks(self, words: DataFrame, word: str = "w", with_positions: bool = False) -> DataFrame:
-        """Per distinct word: ``breaks`` (count) and optionally ``positions``.
-
-        ``words`` must hold each lower-cased word once. Words shorter than
-        ``min_len`` get no breaks; exception words get their own.
-        """
-        p = self.params
-        e = self.exceptions
-        words = words.select(F.col(word).alias("w"))
-        # Materialised once: the votes and the result below both start from the vocabulary.
-        words = materialize(
-            words.join(e, F.col("w") == e["word"], "left")
-            .select("w", "hyphenated", "syllables", _short_key(F.col("w")).alias("id"))
-            .repartition("id")
-        )
-        is_short = F.length("w") < p.min_len
-        by_pattern = words.filter(~is_short & F.col("hyphenated").isNull())
-
-        L = max(self.longest, 1)
-        # Words are cut into windows that overlap by the longest pattern, so that
-        # the work grows with a word's length and not with its square.
-        windows = (
-            by_pattern.select("id", F.length("w").alias("n"), F.concat(F.lit("."), "w", F.lit(".")).alias("wrapped"))
-            .select("id", "n", "wrapped", F.explode(F.sequence(F.lit(0), F.col("n") + 1, F.lit(WINDOW))).alias("base"))
-            .select("id", "n", "base", F.substring("wrapped", F.col("base") + 1, F.lit(WINDOW + L - 1)).alias("window"))
-        )
-        # Two plain generators (start, then length) keep substring extraction
-        # inside whole-stage codegen.
-        left = F.col("n") + 2 - F.col("base")
-        starts = windows.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(WINDOW), left))).alias("i"))
-        spans = starts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(L), left + 1 - F.col("i")))).alias("ln"))
-        subs = spans.select("id", "n", (F.col("base") + F.col("i")).alias("at"), F.expr("substring(window, i, ln)").alias("s"))
-        votes = subs.join(self.patterns, subs["s"] == self.patterns["letters"], "inner").select(
-            "id", "n", (F.col("at") + F.col("pos") - 2).alias("k"), "level"
-        )
-        votes = votes.filter((F.col("k") >= p.left_min) & (F.col("k") <= F.col("n") - p.right_min))
-        gaps = votes.groupBy("id", "k").agg(F.max("level").alias("level")).filter(F.col("level") % 2 == 1)
-        aggs = [F.count("*").cast("int").alias("found")]
-        if with_positions:
-            aggs.append(F.sort_array(F.collect_list("k")).alias("found_at"))
-        counted = words.join(gaps.groupBy("id").agg(*aggs), "id", "left")
-
-        def choose(none: Column, exception: Column, found: Column) -> Column:
-            by_rule = F.when(F.col("hyphenated").isNotNull(), exception).otherwise(F.coalesce(found, none))
-            return F.when(is_short, none).otherwise(by_rule)
-
-        out = [F.col("w"), choose(F.lit(0), F.col("syllables") - 1, F.col("found")).alias("breaks")]
-        if with_positions:
-            none = F.array().cast("array<int>")
-            out.append(choose(none, _exception_breaks(F.col("hyphenated")), F.col("found_at")).alias("positions"))
-        return counted.select(*out)
+        """``w, breaks`` of a table of words, and their ``positions`` if asked for."""
+        placed = words.select(F.lower(word).alias("w"), self.positions(F.col(word)).alias("positions"))
+        return placed.select("w", F.size("positions").alias("breaks"), *(["positions"] if with_positions else []))
 
 
 def word_syllables(texts: DataFrame, hyphenator: Hyphenator, text: str = "value") -> DataFrame:
     """Syllables of every distinct token (case-sensitive) of the texts."""
     tokens = texts.select(F.explode(split_words(F.col(text))).alias("token")).distinct()
-    vocab = tokens.select(F.lower("token").alias("w")).distinct()
-    counted = hyphenator.breaks(vocab)
-    return tokens.join(counted, F.lower(tokens["token"]) == counted["w"], "left").select(
-        "token", (F.coalesce("breaks", F.lit(0)) + 1).cast("int").alias("syllables")
-    )
+    return tokens.select("token", (F.size(hyphenator.positions(F.col("token"))) + 1).alias("syllables"))
+
+
+def vocabulary(texts: DataFrame, text: str = "value") -> DataFrame:
+    """Every distinct lower-cased word, but for the empty one, as ``word``."""
+    words = texts.select(F.explode(split_words(F.lower(text))).alias("word"))
+    return words.filter("word != ''").distinct()
+
+
+def spelled(words: DataFrame, hyphenator: Hyphenator) -> DataFrame:
+    """Lower-cased words (``word``) with their hyphenated spelling and number of pieces; other columns stay."""
+    placed = words.withColumn("positions", hyphenator.positions(F.col("word")))
+    return placed.withColumns(
+        {"hyphenated": spell_hyphenated(F.col("word"), F.col("positions")), "pieces": F.size("positions") + 1}
+    ).drop("positions")
 
 
 def hyphenate_vocabulary(texts: DataFrame, hyphenator: Hyphenator, text: str = "value") -> DataFrame:
     """Every distinct lower-cased non-empty token with its hyphenated spelling."""
-    vocab = (
-        texts.select(F.explode(split_words(F.col(text))).alias("t"))
-        .select(F.lower("t").alias("w"))
-        .filter(F.length("w") > 0)
-        .distinct()
-    )
-    b = hyphenator.breaks(vocab, with_positions=True)
-    return b.select(
-        F.col("w").alias("word"),
-        spell_hyphenated(F.col("w"), F.col("positions")).alias("hyphenated"),
-        (F.col("breaks") + 1).cast("int").alias("pieces"),
-    )
+    return spelled(vocabulary(texts, text), hyphenator)
 
 
 def syllables_per_text(
-    texts: DataFrame,
-    hyphenator: Hyphenator,
-    key: str = "path",
-    text: str = "value",
-    carry: list[Column] | None = None,
-    max_broadcast_words: int = DEFAULT_BROADCAST_ROWS,
+    texts: DataFrame, hyphenator: Hyphenator, key: str = "path", text: str = "value", carry: list[Column] | None = None
 ) -> DataFrame:
-    """Total syllables of each text over all its word occurrences.
-
-    Every occurrence counts ``1 + breaks(lower(token))``, so the total is the
-    word count plus the breaks of the long words. Each text is split once, into
-    the number of times it holds each long word. That table is stored and gives
-    both the distinct words to hyphenate and the sums. The words that have
-    breaks are broadcast if there are at most ``max_broadcast_words`` and their
-    size allows it; otherwise both sides meet by word, and AQE splits the
-    partitions of very frequent words.
-
-    ``carry`` are extra per-text columns computed in the same projection as
-    the word list (e.g. sentence and word counts).
-    Returns ``key``, the carried columns and ``breaks_total``.
+    """``key``, the columns ``carry`` (computed from the text) and ``breaks_total``.
+
+    Every word occurrence counts ``1 + breaks``, so a text's syllables are its words plus ``breaks_total``.
     """
-    p = hyphenator.params
-    long_words = F.filter(
-        F.transform(split_words(F.col(text)), lambda t: F.lower(t)),
-        lambda w: F.length(w) >= p.min_len,
-    )
-    # Per-text columns are evaluated in their own projection, below the
-    # generator: in a single select Spark would evaluate them above it, once
-    # per exploded word, and keep the whole text on every exploded row.
-    per_text = texts.select(F.col(key), *(carry or []), long_words.alias("_long_words"))
-    keep = [c for c in per_text.columns if c != "_long_words"]
-    held = per_text.select(*keep, F.explode_outer("_long_words").alias("w"))
-    held = materialize(held.groupBy(*keep, "w").agg(F.count("*").alias("occurrences")))
-    vocab = held.filter("w is not null").select("w").distinct()
-    counted = materialize(hyphenator.breaks(vocab).filter(F.col("breaks") > 0))
-    size = counted.agg(F.count("*").alias("words"), F.coalesce(F.sum(F.octet_length("w")), F.lit(0)).alias("bytes")).first()
-    if size["words"] <= max_broadcast_words and size["bytes"] <= BROADCAST_BYTES:
-        counted = F.broadcast(counted)
-    total = F.coalesce(F.sum(F.col("occurrences") * F.col("breaks")), F.lit(0)).cast("long")
-    return held.join(counted, "w", "left").groupBy(*keep).agg(total.alias("breaks_total"))
+    return texts.select(key, *(carry or []), hyphenator.tally(F.col(text))["breaks"].alias("breaks_total"))

@@ -1,8 +1,7 @@
 """Per-text counts and readability scores.
 
-``score_texts`` reads each text once: sentence and word counts are computed in
-the same projection that explodes the long words for syllable counting, and
-the text column is dropped before anything is shuffled.
+``score_texts`` reads each text once and scores it where it was read: one row
+goes in for each text and one comes out, without a shuffle.
 """
 
 from __future__ import annotations

@@ -17,7 +17,7 @@ from legible.operators import catalog as cat
 from legible.operators import rdf, reports, scoring, volumes
 from legible.operators.boilerplate import strip_boilerplate
 from legible.operators.stats import approx_percentiles
-from legible.operators.sizing import DEFAULT_BROADCAST_ROWS
+from legible.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from legible.plans import workspace
 from legible.plans.texts import hyphenator
 from legible.sources import tables
@@ -33,19 +33,13 @@ def score_chosen_files(
     hyph,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Scores of the files named in ``choice.location``.
+    """Scores of the files named in ``choice.location``; no other text is scored.
 
-    When the chosen list is small enough to broadcast (checked by counting),
-    the texts are semi-joined to it on the map side and only those files are
-    scored. Otherwise every text is scored and the small score rows are
-    joined afterwards, so the text column is never shuffled.
+    The list of files goes to where the texts are read if it has at most
+    ``max_broadcast_rows`` rows. A longer list and the texts meet by path.
     """
-    locs = choice.select(F.col("location").alias("path")).distinct()
-    n = locs.limit(max_broadcast_rows + 1).count()
-    if n <= max_broadcast_rows:
-        picked = texts.join(F.broadcast(locs), "path", "left_semi")
-        return scoring.score_texts(picked, hyph)
-    return scoring.score_texts(texts, hyph).join(locs, "path", "left_semi")
+    paths = choice.select(F.col("location").alias("path")).distinct()
+    return scoring.score_texts(texts.join(broadcast_if_small(paths, max_broadcast_rows), "path", "left_semi"), hyph)
 
 
 class BookScores:

@@ -10,22 +10,13 @@ def _executed(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_scoring_runs_without_python_and_broadcasts_patterns(spark, small):
+def test_texts_are_scored_where_they_are_read(spark, small):
     plan = _executed(texts.score_texts(spark, small))
-    assert "BatchEvalPython" not in plan
-    assert "ArrowEvalPython" not in plan
-    assert "BroadcastHashJoin" in plan
-    # The pattern table meets the substrings in a broadcast join, never a sort-merge join on letters.
-    for line in plan.splitlines():
-        if "SortMergeJoin" in line:
-            assert "letters" not in line
-
-
-def test_scoring_scans_the_text_column_once(spark, small):
-    plan = _executed(texts.score_texts(spark, small))
-    scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "book_texts" in ln]
-    # The vocabulary is hyphenated and checkpointed on its own, so the scoring plan reads the texts once.
-    assert len(scans) <= 1
+    assert plan.count("FileScan parquet") == 1
+    assert "Join" not in plan
+    assert "Aggregate" not in plan
+    # Only a table with fewer parts than there are cores is dealt out first.
+    assert plan.count("Exchange RoundRobinPartitioning") == plan.count("Exchange") <= 1
 
 
 def test_counts_prune_columns(spark, small):

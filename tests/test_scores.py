@@ -92,11 +92,11 @@ def test_vocabulary_spelling(spark, small, liang):
         assert r.hyphenated == "-".join(r.word[i:j] for i, j in zip(cuts, cuts[1:]))
 
 
-def test_long_words_are_cut_into_windows_without_loss(spark, small, liang):
+def test_long_words(spark, small, liang):
     # Made up for the test: text without spaces, as in books whose script has none.
     vocabulary = [r[0] for r in _rows(os.path.join(small, "book_texts.parquet"), "select value from '{t}' limit 3")]
     run = "".join("".join(vocabulary).lower().split())
-    tokens = [run[: hy.WINDOW * 2 + n] for n in range(-3, 4)] + [run[:64], run[:65], run[:3000]]
+    tokens = [run[: 512 + n] for n in range(-3, 4)] + [run[:64], run[:65], run[:3000]]
     words = spark.createDataFrame([(t,) for t in tokens], "w string")
     got = {r.w: (r.breaks, list(r.positions)) for r in texts.hyphenator(spark, small).breaks(words, with_positions=True).collect()}
     assert got == {t: (len(liang.breaks(t)), liang.breaks(t)) for t in tokens}
@@ -113,13 +113,30 @@ def test_a_text_of_one_very_long_word(spark, small):
     assert got["a.txt"] == got["b.txt"] + more * (90_000 - 9)
 
 
-def test_sums_are_equal_with_and_without_broadcast(spark, small):
-    books = spark.read.parquet(os.path.join(small, "book_texts.parquet"))
-    sums = [
-        sorted(map(tuple, hy.syllables_per_text(books, texts.hyphenator(spark, small), max_broadcast_words=most).collect()))
-        for most in (0, hy.DEFAULT_BROADCAST_ROWS)
-    ]
-    assert sums[0] == sums[1]
+def test_words_with_many_syllables(spark, small, liang):
+    books = dict(_rows(os.path.join(small, "book_texts.parquet"), "select path, value from '{t}'"))
+    read = spark.read.parquet(os.path.join(small, "book_texts.parquet"))
+    counted = read.select("path", texts.hyphenator(spark, small).tally(F.col("value")).alias("t"))
+    want = {path: sum(liang.syllables(word) >= 3 for word in bf.words(value)) for path, value in books.items()}
+    assert {r.path: r.t.complex for r in counted.collect()} == want
+
+
+def test_texts_in_parts_and_odd_rules(spark, monkeypatch):
+    # Made up: edge marks beside full stops, exceptions inside longer words, a doubled break, one that is too short.
+    patterns = [".a1b", "b1c.", "a2b", "1c", "b1.", ".1a", "x1y3z", "a1.", "1zz"]
+    exceptions = ["ab-cab", "a-b-c-a-b-c", "abc--abcd", "x-yz", "-zzzzz"]
+    text = " abcabc  ab.abc. abcab abcabcab abcabcd zzzzz xyzxyz .abcab abcabc. a xyz \n éabcabc abcab"
+    for params in (hy.DEFAULT_PARAMS, hy.HyphenationParams(3, 1, 1)):
+        liang = bf.Liang(patterns, exceptions, params.min_len, params.left_min, params.right_min)
+        want = sum(len(liang.breaks(word)) for word in bf.words(text))
+        table = lambda rows, name: spark.createDataFrame([(row,) for row in rows], f"{name} string")
+        rules = hy.Hyphenator.from_raw(table(patterns, "pattern"), table(exceptions, "entry"), params)
+        books = spark.createDataFrame([(text,), (None,), ("",)], "value string")
+        for chunk in (1 << 20, 7):
+            monkeypatch.setattr(hy, "CHUNK", chunk)
+            assert sorted(row.t.breaks for row in books.select(rules.tally(F.col("value")).alias("t")).collect()) == [0, 0, want]
+        words = table(set(bf.words(text)), "w")
+        assert {row.w: row.positions for row in rules.breaks(words, with_positions=True).collect()} == {w: liang.breaks(w) for w in set(bf.words(text))}
 
 
 def test_chosen_files_are_scored_alike_with_and_without_broadcast(spark, small):
