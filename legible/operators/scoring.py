@@ -21,14 +21,14 @@ SCORE_COLUMNS = [
 ]
 
 
-def spread(texts: DataFrame) -> DataFrame:
-    """Spread a text table that arrives in fewer splits than there are cores.
+def spread(texts: DataFrame, table: DataFrame | None = None) -> DataFrame:
+    """Deal out texts whose ``table`` (default: they themselves) has fewer parts than there are cores.
 
-    A large corpus is read in many splits and is left alone; a small one
-    (a few big row groups) would otherwise tokenise on a handful of cores.
+    A large corpus is read in many parts and is left alone; a small one would
+    otherwise be scored on a handful of cores.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    if texts.rdd.getNumPartitions() >= cores:
+    if (texts if table is None else table).rdd.getNumPartitions() >= cores:
         return texts
     return texts.repartition(cores * 2)
 
@@ -64,7 +64,7 @@ def score_texts(
 ) -> DataFrame:
     """Sentence, word and syllable counts with grade level and reading ease."""
     counted = syllables_per_text(
-        spread(texts),
+        texts,
         hyphenator,
         key=key,
         text=value,

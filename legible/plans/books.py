@@ -19,8 +19,11 @@ from legible.operators.boilerplate import strip_boilerplate
 from legible.operators.stats import approx_percentiles
 from legible.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from legible.plans import workspace
+from legible.functions.paths import resolve_location
 from legible.plans.texts import hyphenator
-from legible.sources import tables
+from legible.sources import files, tables
+from legible.sources.catalog_file import read_catalog_tsv
+from legible.sources.results import check_results, register_results
 from legible.operators.lineage import materialize
 
 ENGLISH = ("en",)
@@ -39,7 +42,8 @@ def score_chosen_files(
     ``max_broadcast_rows`` rows. A longer list and the texts meet by path.
     """
     paths = choice.select(F.col("location").alias("path")).distinct()
-    return scoring.score_texts(texts.join(broadcast_if_small(paths, max_broadcast_rows), "path", "left_semi"), hyph)
+    chosen = texts.join(broadcast_if_small(paths, max_broadcast_rows), "path", "left_semi")
+    return scoring.score_texts(scoring.spread(chosen, texts), hyph)
 
 
 class BookScores:
@@ -218,24 +222,39 @@ def volume_groups(spark: SparkSession, root: str) -> DataFrame:
     return volumes.score_volume_groups(members, file_scores)
 
 
-def run_reading_difficulty_on_files(
+def score_file_tree(
     spark: SparkSession,
     catalog_file: str,
-    tree_root: str,
+    input_root: str,
     hyph,
     out_dir: str,
     languages: Sequence[str] = ENGLISH,
 ) -> DataFrame:
-    """The scoring job over raw files: a catalog TSV and a tree of book texts.
+    """The scoring job over raw files; returns the facts with the ``location`` of each scored file.
 
-    ``catalog_file`` is a raw catalog written by ``build_catalog`` (or in the
-    older style with ``'None'`` for missing values); ``tree_root`` holds the
-    ``./data/books/...`` tree its locations point into. The texts are read
-    whole from the tree and the same plan as ``run_reading_difficulty`` runs.
+    ``catalog_file`` is a raw catalog as ``build_catalog`` writes it, or with ``None`` for missing
+    values. Its locations (``./data/books/...``) are looked up under ``input_root``. Only the file
+    chosen for each book of the ``languages`` is opened. A missing file is no error: the book is
+    scored from its next location, or left out. Both tables under ``out_dir`` are replaced.
     """
-    from legible.sources.catalog_file import read_catalog_tsv
-    from legible.sources.files import read_whole_texts
+    dimension = workspace.overwrite_parquet(cat.dimension(read_catalog_tsv(spark, catalog_file), languages), f"{out_dir}/catalog")
+    _, base = files.filesystem(input_root)
+    named = dimension.select(F.col("location").alias("path")).distinct()
+    present = materialize(files.find_files(named.withColumn("file", resolve_location("path", f"{base}/data")), input_root))
+    choice = materialize(cat.pick_scored_file(dimension, present))
+    chosen = present.join(choice.select(F.col("location").alias("path")).distinct(), "path", "left_semi")
+    scores = scoring.score_texts(files.read_files(chosen, input_root), hyph)
+    facts = workspace.overwrite_parquet(cat.scored_books(choice, scores), f"{out_dir}/reading_difficulty")
+    return facts.join(choice.select(F.col("book_id").alias("id"), "location"), "id").select(
+        "id", "location", *scoring.SCORE_COLUMNS
+    )
+
 
-    raw = read_catalog_tsv(spark, catalog_file)
-    texts = read_whole_texts(spark, tree_root)
-    return run_reading_difficulty(spark, raw, texts, hyph, out_dir, languages)
+def publish_results(spark: SparkSession, root: str) -> DataFrame:
+    """Score the catalogued books, publish both tables for SQL users, and check what was published."""
+    out = workspace.output_dir(spark, "published")
+    run_reading_difficulty(
+        spark, tables.catalog_rows(spark, root), tables.book_texts(spark, root), hyphenator(spark, root), out
+    )
+    published = register_results(spark, out)
+    return check_results(published["catalog"], published["reading_difficulty"])

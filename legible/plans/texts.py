@@ -65,7 +65,7 @@ def hyphenate_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 def syllables_per_book(spark: SparkSession, root: str) -> DataFrame:
     """Syllables of every text file over all its word occurrences."""
-    texts = tables.book_texts(spark, root)
+    texts = scoring.spread(tables.book_texts(spark, root))
     counted = hy.syllables_per_text(
         texts, hyphenator(spark, root), carry=[word_count("value").alias("word_count")]
     )
@@ -76,13 +76,13 @@ def syllables_per_book(spark: SparkSession, root: str) -> DataFrame:
 
 def score_texts(spark: SparkSession, root: str) -> DataFrame:
     """Readability of every text file, with the job's reading-ease weight of 1.0."""
-    return scoring.score_texts(tables.book_texts(spark, root), hyphenator(spark, root))
+    return scoring.score_texts(scoring.spread(tables.book_texts(spark, root)), hyphenator(spark, root))
 
 
 def textbook_scores(spark: SparkSession, root: str) -> DataFrame:
     """Readability of every text file with Flesch's published weight of 1.015."""
     scored = scoring.score_texts(
-        tables.book_texts(spark, root), hyphenator(spark, root), asl_weight=TEXTBOOK_ASL_WEIGHT
+        scoring.spread(tables.book_texts(spark, root)), hyphenator(spark, root), asl_weight=TEXTBOOK_ASL_WEIGHT
     )
     return scored.select("path", "grade_level", "reading_ease")
 

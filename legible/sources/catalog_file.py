@@ -46,7 +46,7 @@ def write_catalog_tsv(df: DataFrame, dest_file: str) -> str:
     """Replace ``dest_file`` with a single TSV file holding ``df``."""
     import pyarrow.fs as pafs
 
-    from legible.sources.files import _filesystem
+    from legible.sources.files import filesystem
 
     parent, name = dest_file.rstrip("/").rsplit("/", 1)
     staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
@@ -57,7 +57,7 @@ def write_catalog_tsv(df: DataFrame, dest_file: str) -> str:
         .options(**WRITE_ONLY)
         .csv(staging)
     )
-    fs, staged = _filesystem(staging)
+    fs, staged = filesystem(staging)
     parts = [
         i.path
         for i in fs.get_file_info(pafs.FileSelector(staged))
@@ -65,7 +65,7 @@ def write_catalog_tsv(df: DataFrame, dest_file: str) -> str:
     ]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    _, target = _filesystem(dest_file)
+    _, target = filesystem(dest_file)
     # Moving onto the old file replaces it; the staging folder is this run's own.
     fs.move(parts[0], target)
     fs.delete_dir(staged)

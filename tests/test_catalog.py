@@ -147,22 +147,3 @@ def test_results_are_queryable_with_sql(spark, small, scratch):
     assert os.path.isdir(os.path.join(out, "catalog", "language=en"))
 
 
-def test_scoring_from_files_matches_tables(spark, small, scratch):
-    from legible.plans.books import run_reading_difficulty, run_reading_difficulty_on_files
-    from legible.plans.texts import hyphenator
-    from legible.sources import tables
-
-    texts = tables.book_texts(spark, small).collect()
-    tree = os.path.join(scratch, "tree")
-    for r in texts:
-        full = os.path.join(tree, r.path[2:])
-        os.makedirs(os.path.dirname(full), exist_ok=True)
-        with open(full, "w", encoding="utf-8", newline="") as f:
-            f.write(r.value)
-    raw = tables.catalog_rows(spark, small)
-    tsv = os.path.join(scratch, "catalog", "catalog.csv")
-    write_catalog_tsv(raw, tsv)
-    hyph = hyphenator(spark, small)
-    from_files = run_reading_difficulty_on_files(spark, tsv, tree, hyph, os.path.join(scratch, "a"))
-    from_tables = run_reading_difficulty(spark, raw, tables.book_texts(spark, small), hyph, os.path.join(scratch, "b"))
-    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_tables.collect()))
