@@ -17,6 +17,7 @@ breaks of its word outright.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -227,6 +228,10 @@ class Hyphenator:
     def from_raw(cls, raw_patterns: DataFrame, raw_exceptions: DataFrame, params=DEFAULT_PARAMS):
         return cls(pattern_table(raw_patterns), exception_table(raw_exceptions), params)
 
+    def fingerprint(self) -> str:
+        """A name for these rules; other patterns, exceptions or parameters have another."""
+        return hashlib.sha256(repr(self._rules).encode()).hexdigest()[:16]
+
     def positions(self, word: Column) -> Column:
         """Where a word may break, as an array of the numbers of characters before each break."""
         rules = self._rules

@@ -17,6 +17,7 @@ from legible.operators import rdf
 from legible.operators.lineage import materialize
 from legible.plans import workspace
 from legible.sources import tables
+from legible.sources.keyed import KeyedTable
 from legible.sources.catalog_file import read_catalog_tsv, write_catalog_tsv
 
 MINI_ROWS = 20
@@ -148,9 +149,10 @@ def catalog_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge this week's build into the stored catalog table, keyed by file."""
+    """Merge this week's build into the stored catalog table, keyed by file: only rows that differ are rewritten."""
     merged = cat.upsert(tables.catalog_rows(spark, root), raw_catalog(spark, root), tables.archive_files(spark, root))
-    return workspace.replace_table(merged, workspace.output_dir(spark, "catalog_merged"))
+    schema = ", ".join(f"`{name}` string" for name in merged.columns)
+    return KeyedTable(spark, workspace.output_dir(spark, "merged_catalog"), schema, "_url").become(merged)
 
 
 def author_dimension(spark: SparkSession, root: str) -> DataFrame:

@@ -4,10 +4,10 @@
 build, upload plan, scoring -- and every step replaces its own outputs, so a
 rerun, or a restart after a stop at any step, leaves the same tables.
 
-``incremental_scores`` keeps a per-file score table current. Each stored row
-names the weekly run that its file landed in, so a run scores only files whose
-row for that week is missing, and one that was stopped half-way goes on with
-what is left. Rows of files that left the tree, or landed again, no longer show.
+``incremental_scores`` keeps a per-file score table current, and
+``syllable_dictionary`` a table of word breaks. Both remember when each text
+landed that they have read, so a run reads only texts that landed since, also
+within the same week, and one that was stopped goes on with what is left.
 """
 
 from __future__ import annotations
@@ -16,13 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legible.operators import catalog as cat
+from legible.functions.text import words as split_words
 from legible.operators import manifests
+from legible.operators.hyphenation import spelled
 from legible.operators.lineage import materialize
+from legible.operators.sizing import broadcast_if_small
 from legible.plans import workspace
 from legible.plans.books import run_reading_difficulty, score_chosen_files
 from legible.plans.catalog import run_build_catalog
 from legible.plans.texts import hyphenator
 from legible.sources import tables
+from legible.sources.keyed import KeyedTable
 
 
 def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -45,23 +49,56 @@ def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 SCORES = (
     "path string, sentence_count int, word_count int, syllables_count bigint, "
-    "grade_level double, reading_ease double, week string"
+    "grade_level double, reading_ease double, landed bigint"
 )
 
 
+def landings(spark: SparkSession, root: str) -> DataFrame:
+    """Every text's ``path``, the week it landed in and the microsecond (``landed``); null and -1 if not tracked."""
+    fetched = tables.archive_files(spark, root).groupBy("path").agg(F.max("fetched_at").alias("fetched_at"))
+    return tables.book_texts(spark, root).select("path").distinct().join(fetched, "path", "left").select(
+        "path",
+        manifests.week_start(F.col("fetched_at")).alias("week"),
+        F.coalesce(F.unix_micros("fetched_at"), F.lit(-1)).alias("landed"),
+    )
+
+
 def incremental_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Keep a per-file score table current: score what landed since the last run."""
+    """Merge scores of texts that landed since the last run into the stored table, and take out those of texts that are gone."""
     texts = tables.book_texts(spark, root)
-    target = workspace.output_dir(spark, "incremental_scores", workspace.input_key(root))
-    spark.createDataFrame([], SCORES).write.mode("ignore").parquet(target)
-    landed = tables.archive_files(spark, root).groupBy("path").agg(F.max("fetched_at").alias("fetched_at"))
-    # Texts missing from the listing, or never tracked, have the empty week.
-    week = F.coalesce(manifests.week_start(F.col("fetched_at")).cast("string"), F.lit("")).alias("week")
-    current = texts.select("path").distinct().join(landed, "path", "left").select("path", week)
-    stored = spark.read.schema(SCORES).parquet(target)
-    due = materialize(current.join(stored, ["path", "week"], "left_anti"))
+    table = KeyedTable(spark, workspace.output_dir(spark, "file_scores", workspace.input_key(root)), SCORES, "path")
+    current = materialize(landings(spark, root).drop("week"))
+    due = materialize(current.join(table.read(), ["path", "landed"], "left_anti"))
+    fresh = spark.createDataFrame([], SCORES)
     if not due.isEmpty():
-        fresh = score_chosen_files(texts, due.select(F.col("path").alias("location")), hyphenator(spark, root))
-        fresh.join(due, "path").write.mode("append").parquet(target)
-    scores = spark.read.schema(SCORES).parquet(target)
-    return scores.join(current, ["path", "week"], "left_semi").drop("week")
+        scored = score_chosen_files(texts, due.select(F.col("path").alias("location")), hyphenator(spark, root))
+        fresh = scored.join(due, "path")
+    return table.update(fresh, table.read().join(current, "path", "left_anti")).drop("landed")
+
+
+def syllable_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """The stored dictionary of word breaks, after the words of newly landed texts were added.
+
+    Only words that it lacks are hyphenated. ``first_week`` is the earliest week in which a text with the word
+    landed, null for texts from before the tracking. Other patterns or exceptions start another dictionary.
+    """
+    rules = hyphenator(spark, root)
+    folder = workspace.output_dir(spark, "syllable_dictionary", workspace.input_key(root), rules.fingerprint())
+    words_schema, read_schema = "word string, hyphenated string, pieces int, first_week timestamp", "path string, landed bigint"
+    for name, schema in (("words", words_schema), ("texts", read_schema)):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{folder}/{name}")
+    words = lambda: spark.read.schema(words_schema).parquet(f"{folder}/words")
+    read = spark.read.schema(read_schema).parquet(f"{folder}/texts")
+    due = materialize(landings(spark, root).join(read, ["path", "landed"], "left_anti"))
+    if due.isEmpty():
+        return words()
+    texts = tables.book_texts(spark, root).join(broadcast_if_small(due.select("path", "week")), "path")
+    first = F.min(F.struct(F.col("week").isNotNull(), F.col("week"))).alias("first")
+    found = texts.select("week", F.explode(F.array_distinct(split_words(F.lower("value")))).alias("word"))
+    unseen = found.filter("word != ''").groupBy("word").agg(first).join(words(), "word", "left_anti")
+    spelled(unseen, rules).select("word", "hyphenated", "pieces", F.col("first.week").alias("first_week")).write.mode(
+        "append"
+    ).parquet(f"{folder}/words")
+    # Only now do the texts count as read: a run that stops before this line adds no word twice when it is repeated.
+    due.select("path", "landed").write.mode("append").parquet(f"{folder}/texts")
+    return words()

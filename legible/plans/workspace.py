@@ -9,7 +9,6 @@ says so.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from legible.operators.lineage import materialize
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,14 +52,3 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace a table that ``df`` may itself read from.
-
-    The new rows are first checkpointed (materialised under the checkpoint
-    folder, which cuts their lineage back to the old table); Spark's
-    overwrite then replaces the table from that copy.
-    """
-    materialize(df).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
