@@ -28,8 +28,10 @@ BOUNDARY_WHITESPACE = r"[ \t\n\x0B\f\r]"
 _NOT_DOTTED = r"(?<![A-Za-z0-9_]\.[A-Za-z0-9_].)"
 _NOT_TITLE = r"(?<![A-Z][a-z]\.)"
 
+_AFTER_SENTENCE = r"(?<=[.?])" + _NOT_DOTTED + _NOT_TITLE
+
 # Matches the boundary whitespace only; the terminator stays with its sentence.
-SENTENCE_BOUNDARY = r"(?<=[.?])" + _NOT_DOTTED + _NOT_TITLE + BOUNDARY_WHITESPACE
+SENTENCE_BOUNDARY = _AFTER_SENTENCE + BOUNDARY_WHITESPACE
 
 WORD_SEPARATOR = " "
 
@@ -48,6 +50,11 @@ def sentences(text: Column | str, boundary: str = SENTENCE_BOUNDARY) -> Column:
     return F.split(_col(text), boundary, -1)
 
 
+def sentences_with_boundaries(text: Column | str) -> Column:
+    """As ``sentences``, but every piece after the first begins with its boundary character: joined they give the text."""
+    return F.split(_col(text), f"{_AFTER_SENTENCE}(?={BOUNDARY_WHITESPACE})", -1)
+
+
 def word_count(text: Column | str) -> Column:
     """Number of words: U+0020 spaces + 1, so never below 1. Builds no array."""
     t = _col(text)

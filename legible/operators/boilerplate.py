@@ -10,6 +10,8 @@ it is linear in the text and runs inside whole-stage codegen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +20,14 @@ START_MARKER = "*** START OF"
 END_MARKER = "*** END OF"
 
 
-def strip_boilerplate(texts: DataFrame, value: str = "value") -> DataFrame:
-    """``path, body, has_header, has_footer, removed_chars`` for every text."""
+def strip_boilerplate(texts: DataFrame, value: str = "value", keep: Sequence[str] = ("path",)) -> DataFrame:
+    """The columns ``keep`` and ``body, has_header, has_footer, removed_chars`` for every text."""
     v = F.col(value)
     start = F.instr(v, START_MARKER)
     start_nl = F.expr(f"locate('\\n', `{value}`, instr(`{value}`, '{START_MARKER}'))")
     body_start = F.when(start == 0, F.lit(1)).when(start_nl == 0, F.length(v) + 1).otherwise(start_nl + 1)
     staged = texts.select(
-        "path", v.alias("_v"), F.length(v).alias("_n"), (start > 0).alias("has_header"), body_start.alias("_b")
+        *keep, v.alias("_v"), F.length(v).alias("_n"), (start > 0).alias("has_header"), body_start.alias("_b")
     ).withColumn("_e", F.expr(f"locate('{END_MARKER}', _v, _b)"))
     # Up to the end marker; the footer starts at the beginning of the marker's line.
     before = staged.withColumn("_before", F.expr("substring(_v, _b, _e - _b)")).withColumn(
@@ -37,9 +39,9 @@ def strip_boilerplate(texts: DataFrame, value: str = "value") -> DataFrame:
         .otherwise(F.expr("substring(_before, 1, length(_before) - _r + 1)"))
     )
     trimmed = F.regexp_replace(body, r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$", "")
-    out = before.select("path", trimmed.alias("body"), "has_header", (F.col("_e") > 0).alias("has_footer"), "_n")
+    out = before.select(*keep, trimmed.alias("body"), "has_header", (F.col("_e") > 0).alias("has_footer"), "_n")
     return out.select(
-        "path",
+        *keep,
         "body",
         "has_header",
         "has_footer",

@@ -290,13 +290,3 @@ def spelled(words: DataFrame, hyphenator: Hyphenator) -> DataFrame:
 def hyphenate_vocabulary(texts: DataFrame, hyphenator: Hyphenator, text: str = "value") -> DataFrame:
     """Every distinct lower-cased non-empty token with its hyphenated spelling."""
     return spelled(vocabulary(texts, text), hyphenator)
-
-
-def syllables_per_text(
-    texts: DataFrame, hyphenator: Hyphenator, key: str = "path", text: str = "value", carry: list[Column] | None = None
-) -> DataFrame:
-    """``key``, the columns ``carry`` (computed from the text) and ``breaks_total``.
-
-    Every word occurrence counts ``1 + breaks``, so a text's syllables are its words plus ``breaks_total``.
-    """
-    return texts.select(key, *(carry or []), hyphenator.tally(F.col(text))["breaks"].alias("breaks_total"))

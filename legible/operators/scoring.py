@@ -6,11 +6,13 @@ goes in for each text and one comes out, without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legible.functions import scores, text
-from legible.operators.hyphenation import Hyphenator, syllables_per_text
+from legible.operators.hyphenation import Hyphenator
 
 SCORE_COLUMNS = [
     "sentence_count",
@@ -55,33 +57,34 @@ def word_tokens(texts: DataFrame, key: str = "path", value: str = "value") -> Da
     )
 
 
+def count_texts(texts: DataFrame, hyphenator: Hyphenator, keep: Sequence[str] = ("path",), value: str = "value") -> DataFrame:
+    """The columns ``keep`` and the sentences, words, syllables and complex words (three syllables or more) of each text."""
+    counted = texts.select(
+        *keep,
+        text.sentence_count(value).alias("sentence_count"),
+        text.word_count(value).alias("word_count"),
+        hyphenator.tally(F.col(value)).alias("tally"),
+    )
+    syllables = F.col("word_count").cast("long") + F.col("tally.breaks")
+    return counted.select(
+        *keep, "sentence_count", "word_count", syllables.alias("syllables_count"), F.col("tally.complex").alias("complex_words")
+    )
+
+
 def score_texts(
     texts: DataFrame,
     hyphenator: Hyphenator,
-    key: str = "path",
+    keep: Sequence[str] = ("path",),
     value: str = "value",
     asl_weight: float = scores.DEFAULT_ASL_WEIGHT,
 ) -> DataFrame:
     """Sentence, word and syllable counts with grade level and reading ease."""
-    counted = syllables_per_text(
-        texts,
-        hyphenator,
-        key=key,
-        text=value,
-        carry=[
-            text.sentence_count(value).alias("sentence_count"),
-            text.word_count(value).alias("word_count"),
-        ],
-    )
-    y = (F.col("word_count").cast("long") + F.col("breaks_total")).alias("syllables_count")
-    out = counted.select(key, "sentence_count", "word_count", y)
-    return out.select(
-        key,
+    counts = ("word_count", "sentence_count", "syllables_count")
+    return count_texts(texts, hyphenator, keep, value).select(
+        *keep,
         "sentence_count",
         "word_count",
         "syllables_count",
-        scores.grade_level("word_count", "sentence_count", "syllables_count").alias("grade_level"),
-        scores.reading_ease("word_count", "sentence_count", "syllables_count", asl_weight).alias(
-            "reading_ease"
-        ),
+        scores.grade_level(*counts).alias("grade_level"),
+        scores.reading_ease(*counts, asl_weight).alias("reading_ease"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legible.operators import catalog as cat
-from legible.operators import rdf, reports, scoring, volumes
+from legible.operators import rdf, reading, reports, scoring, volumes
 from legible.operators.boilerplate import strip_boilerplate
 from legible.operators.stats import approx_percentiles
 from legible.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
@@ -212,6 +212,37 @@ def score_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     return _plan(spark, root, strip=True).scores
 
 
+def scored_texts(spark: SparkSession, root: str, strip: bool = False) -> DataFrame:
+    """``id`` and ``value`` of the text that each English catalog book is scored from, whole or without licence text."""
+    texts = tables.book_texts(spark, root)
+    choice = materialize(cat.pick_scored_file(cat.dimension(tables.catalog_rows(spark, root)), texts))
+    located = broadcast_if_small(choice.select(F.col("book_id").alias("id"), F.col("location").alias("path")))
+    chosen = scoring.spread(texts.join(located, "path"), texts)
+    if strip:
+        chosen = strip_boilerplate(chosen, keep=["id"]).withColumnRenamed("body", "value")
+    return chosen.select("id", "value")
+
+
+def graded_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every scored English book in passages of 25 sentences, each with its own scores."""
+    return reading.graded_passages(scored_texts(spark, root, strip=True), hyphenator(spark, root))
+
+
+def readability_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Four other readability indices of every scored English book, to check the two published scores against."""
+    return reading.readability_panel(scored_texts(spark, root), hyphenator(spark, root))
+
+
+def false_sentence_ends(spark: SparkSession, root: str) -> DataFrame:
+    """Words after which the boundary rule wrongly ends sentences of scored English books."""
+    return reading.false_sentence_ends(scored_texts(spark, root))
+
+
+def graded_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """How hard the English books are that use each word."""
+    return reading.graded_vocabulary(scored_texts(spark, root, strip=True), score_without_boilerplate(spark, root))
+
+
 def volume_groups(spark: SparkSession, root: str) -> DataFrame:
     """Multi-volume works scored as one book from their files' summed counts."""
     texts = tables.book_texts(spark, root)

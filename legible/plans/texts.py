@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legible.functions.scores import TEXTBOOK_ASL_WEIGHT
-from legible.functions.text import word_count
 from legible.operators import hyphenation as hy
 from legible.operators import scoring
 from legible.sources import tables
@@ -65,12 +64,8 @@ def hyphenate_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 def syllables_per_book(spark: SparkSession, root: str) -> DataFrame:
     """Syllables of every text file over all its word occurrences."""
-    texts = scoring.spread(tables.book_texts(spark, root))
-    counted = hy.syllables_per_text(
-        texts, hyphenator(spark, root), carry=[word_count("value").alias("word_count")]
-    )
-    return counted.select(
-        "path", (F.col("word_count").cast("long") + F.col("breaks_total")).alias("syllables_count")
+    return scoring.count_texts(scoring.spread(tables.book_texts(spark, root)), hyphenator(spark, root)).select(
+        "path", "syllables_count"
     )
 
 

@@ -105,10 +105,10 @@ def test_long_words(spark, small, liang):
 def test_a_text_of_one_very_long_word(spark, small):
     text = "hyphenation" * 90_000
     books = spark.createDataFrame([("a.txt", text), ("b.txt", "hyphenation" * 9)], "path string, value string")
-    got = {r.path: r.breaks_total for r in hy.syllables_per_text(books, texts.hyphenator(spark, small)).collect()}
+    got = {r.path: r.t.breaks for r in books.select("path", texts.hyphenator(spark, small).tally(F.col("value")).alias("t")).collect()}
     # Every repetition adds the same breaks, but for those at both ends.
     once = spark.createDataFrame([("c.txt", "hyphenation" * 10)], "path string, value string")
-    more = hy.syllables_per_text(once, texts.hyphenator(spark, small)).first().breaks_total - got["b.txt"]
+    more = once.select(texts.hyphenator(spark, small).tally(F.col("value")).alias("t")).first().t.breaks - got["b.txt"]
     assert more > 0
     assert got["a.txt"] == got["b.txt"] + more * (90_000 - 9)
 
