@@ -18,13 +18,14 @@ SATURDAY_OFFSET_SECONDS = 2 * 24 * 3600
 LATE_AFTER_DAYS = 30
 
 
-def sync_plan(source: DataFrame, local: DataFrame) -> DataFrame:
+def sync_plan(source: DataFrame, local: DataFrame, deleted: bool = True) -> DataFrame:
     """Classify every text-type path as new, changed, deleted or unchanged.
 
     ``source`` is the upstream listing (relative paths); ``local`` is the local
     tree listing (``./data/books/...``), of which only names containing
     ``.txt`` take part. A copy is due when upstream is newer, or equally old
-    with another size; a newer local file is left alone.
+    with another size; a newer local file is left alone. Without ``deleted``,
+    only paths of ``source`` are classified.
     """
     dst = local.filter(paths.is_text_name(paths.file_name("path"))).select(
         paths.relative_to_books("path").alias("path"),
@@ -38,7 +39,7 @@ def sync_plan(source: DataFrame, local: DataFrame) -> DataFrame:
         F.lit(True).alias("_in_src"),
     )
     dst = dst.withColumn("_in_dst", F.lit(True))
-    j = src.join(dst, "path", "full_outer")
+    j = src.join(dst, "path", "full_outer" if deleted else "left")
     status = (
         F.when(F.col("_in_dst").isNull(), F.lit("new"))
         .when(F.col("_in_src").isNull(), F.lit("deleted"))

@@ -73,9 +73,14 @@ def _values(field: Column) -> Column:
     )
 
 
-# The parser stops at the end of the root element; well-formed files have only
-# blanks, comments and processing instructions after it.
-NOTHING_AFTER_ROOT = r"(?s)</rdf:RDF\s*>(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z"
+# What may hold any text, also that of tags: comments, character data and processing instructions.
+FREE_TEXT = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+
+
+def _ends_with_root(xml: Column) -> Column:
+    """The first end of the root element ends the file. The parser stops there and would not see what follows."""
+    tags = F.regexp_replace(xml, FREE_TEXT, "")
+    return F.substring(tags, F.instr(tags, "</rdf:RDF"), F.length(tags)).rlike(r"\A</rdf:RDF\s*+>\s*+\z")
 
 
 def _complete(agent: Column) -> Column:
@@ -102,7 +107,7 @@ def parse_records(
         F.col(path).alias("path"),
         rdf_id(F.col(path)).alias("id"),
         F.from_xml(F.col(xml), RECORD_SCHEMA, XML_OPTIONS).alias("r"),
-        F.col(xml).rlike(NOTHING_AFTER_ROOT).alias("ends"),
+        _ends_with_root(F.col(xml)).alias("ends"),
     )
     about = F.concat(F.lit("ebooks/"), F.col("id").cast("string"))
     book = F.try_element_at(

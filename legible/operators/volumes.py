@@ -36,7 +36,7 @@ def volume_members(listing: DataFrame) -> DataFrame:
     )
     works = vols.select("dir", "stem").distinct()
     members = vols.unionByName(mains.join(works, ["dir", "stem"], "left_semi"))
-    return members.select(F.col("stem").cast("bigint").alias("work_id"), "dir", "path", "part")
+    return members.select(F.col("stem").try_cast("bigint").alias("work_id"), "dir", "path", "part")
 
 
 def score_volume_groups(members: DataFrame, file_scores: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from legible.operators import catalog as cat
 from legible.operators import copies, language
+from legible.operators.sizing import broadcast_if_small
 from legible.plans.catalog import raw_catalog
 from legible.sources import tables
 
@@ -26,7 +27,7 @@ def infer_language(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = raw_catalog(spark, root)
     texts = tables.book_texts(spark, root)
-    books = raw.select(F.col("_url").alias("path"), "id", "language").join(texts, "path", "inner")
+    books = texts.join(broadcast_if_small(raw.select(F.col("_url").alias("path"), "id", "language")), "path")
     rows = books.select(F.struct("id", "path").alias("key"), "value", "language").withColumnRenamed("key", "id")
     pred = language.fit_and_predict(rows)
     return pred.select(

@@ -58,10 +58,10 @@ def score_text_stream(
     spark: SparkSession, folder: str, hyph, out: str, checkpoint: str, max_files: int | None = None
 ) -> StreamingQuery:
     """Score text files as they land; each path is written once."""
-    # The key state lives in the checkpoint: a path seen in any earlier batch is dropped.
-    texts = table_stream(spark, folder, "book_texts", max_files).dropDuplicates(["path"])
+    # The key state lives in the checkpoint: a path seen in any earlier batch is dropped. Only scores get that far.
+    scores = scoring.score_texts(table_stream(spark, folder, "book_texts", max_files), hyph).dropDuplicates(["path"])
     return (
-        texts.writeStream.foreachBatch(_write_batch(out, lambda b: scoring.score_texts(b, hyph)))
+        scores.writeStream.foreachBatch(_write_batch(out, lambda batch: batch))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -72,11 +72,11 @@ def catalog_record_stream(
     spark: SparkSession, folder: str, out: str, rejects: str, checkpoint: str, max_files: int | None = None
 ) -> StreamingQuery:
     """Parse RDF records as they land; malformed ones also go to a reject table."""
-    records = table_stream(spark, folder, "rdf_files", max_files).dropDuplicates(["path"])
+    records = rdf.records_table(table_stream(spark, folder, "rdf_files", max_files)).dropDuplicates(["path"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        rdf.records_table(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         written = spark_.read.parquet(f"{out}/batch={batch_id}")
         written.filter(~F.col("well_formed")).select("path", "id").write.mode("overwrite").parquet(
             f"{rejects}/batch={batch_id}"
@@ -105,8 +105,7 @@ def mirror_change_stream(
     upstream = table_stream(spark, folder, "mirror_listing", max_files).dropDuplicates(["path"])
 
     def classify(batch: DataFrame) -> DataFrame:
-        plan = manifests.sync_plan(batch, local)
-        return plan.filter(F.col("status") != "deleted")
+        return manifests.sync_plan(batch, local, deleted=False)
 
     return (
         upstream.writeStream.foreachBatch(_write_batch(out, classify))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from legible.functions import paths
-from legible.operators import copies, rdf
+from legible.operators import copies, rdf, volumes
 from legible.sources import files
 from legible.streaming import jobs
 
@@ -33,6 +33,7 @@ def test_markup_after_the_root_is_malformed(spark, small):
     good = rdf.parse_records(spark.read.parquet(f"{small}/rdf_files.parquet")).filter("well_formed").select("path").limit(1)
     record = spark.read.parquet(f"{small}/rdf_files.parquet").join(good, "path")
     ends = {"": True, " \n<!-- a -->\n": True, "junk": False, "<a>": False, "<a/>": False}
+    ends |= {"junk</rdf:RDF>": False, "</rdf:RDF>": False, "<!-- </rdf:RDF> --> <?x </rdf:RDF>?>": True}
     for tail, fine in ends.items():
         row = rdf.parse_records(record.withColumn("xml", F.concat("xml", F.lit(tail)))).first()
         assert row.well_formed == fine, tail
@@ -45,3 +46,9 @@ def test_streams_read_tables_in_parts(spark, small, scratch):
     query = stream.writeStream.format("memory").queryName("parts").trigger(availableNow=True)
     jobs.run_until_done(query.option("checkpointLocation", f"{scratch}/progress").start())
     assert spark.table("parts").count() == listing.count()
+
+
+def test_a_volume_with_more_digits_than_a_number_holds(spark):
+    stem = "7" * 25
+    listing = spark.createDataFrame([(f"./data/books/7/{stem}/{stem}-1.txt",)], "path string")
+    assert [row.work_id for row in volumes.volume_members(listing).collect()] == [None]
