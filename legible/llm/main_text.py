@@ -5,16 +5,20 @@ text sits at few paths, each with long text and much punctuation; menus and
 labels have short text and little of it. For each path, text length and
 punctuation per node are added up, smoothed over neighbouring paths, multiplied
 and held against the page's mean. The element that holds the chosen paths is the
-article, and all its blocks are kept, short ones too.
+article, and its blocks are kept, short ones too.
 
-Elements that say what they are (navigation, forms, adverts, comments ...) are
-left out first.
+Navigation, footers and sidebars are left out by their tags. Elements whose names
+say that they are something else (adverts, comments, notices ...) lower the
+weight of what they hold, and text of links counts little. An element with most
+of the page's text, in several blocks, is a wrapper whatever its name, unless it
+holds comments.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from dataclasses import dataclass, replace
 from html import unescape
 
 import numpy as np
@@ -39,40 +43,62 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "img", "wbr",
 }
-# Elements, and words in class, id or role, that mark what is not the article.
-LEFT_OUT = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", *RAW}
-LEFT_OUT_WORDS = {
+# Elements that never hold the article.
+HIDDEN = {"head", "nav", "footer", "aside", "button", "select", "menu", "dialog", *RAW}
+# Words in class, id or role that mark what is hardly the article; so do forms, and headers outside of it.
+DOUBTFUL_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "nav", "navbar", "navigation", "newsletter",
     "notice", "notices", "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "toolbar",
 }
 ARTICLE = {"article", "main"}
+# Those of what may well be longer than the article.
+COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
+# What each doubtful element around a path makes of its weight. Not doubted is one with this part of the page's text or more.
+DOUBT, MOST = 0.001, 0.5
+# Lists whose text is links to this part are menus.
+LINKED = 0.9
 # A new element of the key ends an open one of these.
 ENDS = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 
 
-def _left_out(tag: str, attributes: str, path: tuple[str, ...]) -> bool:
-    if tag in LEFT_OUT or tag == "header" and not ARTICLE.intersection(path):
-        return True
+def _doubtful(tag: str, attributes: str, path: list[str]) -> int:
+    """0 for an element that may hold the article, 1 for a doubtful one, -1 for comments."""
+    if tag == "form" or tag == "header" and not ARTICLE.intersection(path):
+        return 1
     if tag in ARTICLE or tag in ("html", "body") or "=" not in attributes:
-        return False
-    names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower()
-    return not LEFT_OUT_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+        return 0
+    names = set(re.split(r"[^a-z]+", " ".join("".join(found) for found in NAMES.findall(attributes)).lower()))
+    return -1 if names & COMMENT_WORDS else int(not names.isdisjoint(DOUBTFUL_WORDS))
 
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """Text blocks in page order, each with the tags above it, without what is marked as something else."""
-    out: list[tuple[tuple[str, ...], str]] = []
+@dataclass(frozen=True)
+class Block:
+    """A line of text, the tags above it, the doubtful elements around it (comments below 0), and its linked characters."""
+
+    path: tuple[str, ...]
+    doubts: tuple[int, ...]
+    line: str
+    linked: int
+
+
+def blocks(html: str) -> list[Block]:
+    """Text blocks in page order."""
+    out: list[Block] = []
     path: list[str] = []
-    hidden = 0  # depth of the outermost element left out, 0 if none
+    doubts: list[tuple[int, int]] = []  # depth and number of each open doubtful element
+    hidden = 0  # depth of the outermost element that shows no text, 0 if none
     text: list[str] = []
-    where: tuple[str, ...] = ()
+    linked, number = 0, 0
+    where: tuple[tuple[str, ...], tuple[int, ...]] = ((), ())
 
     def close_block() -> None:
+        nonlocal linked
         if line := " ".join(unescape("".join(text)).split()):
-            out.append((where, line))
+            out.append(Block(*where, line, linked))
         text.clear()
+        linked = 0
 
     def close(names: set[str], stop: set[str]) -> None:
         nonlocal hidden
@@ -80,6 +106,8 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             if path[depth] in names:
                 del path[depth:]
                 hidden = 0 if depth < hidden else hidden
+                while doubts and doubts[-1][0] > depth:
+                    doubts.pop()
                 return
             if path[depth] in stop:
                 return
@@ -90,8 +118,9 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         piece = html[at : token.start() if token else len(html)]
         if piece and not hidden:
             if not text:
-                where = tuple(name for name in path if name not in INLINE)
+                where = tuple(name for name in path if name not in INLINE), tuple(each for _, each in doubts)
             text.append(piece)
+            linked += len(piece.strip()) * ("a" in path)
         if not token:
             break
         at = max(token.end(), at + 1)
@@ -110,9 +139,13 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             if tag in ENDS:
                 close(ENDS[tag], {"ul", "ol", "dl", "table"})
             path.append(tag)
-            if not hidden and _left_out(tag, token[3], tuple(path[:-1])):
+            if not hidden and tag in HIDDEN:
                 close_block()
                 hidden = len(path)
+            elif not hidden and (doubt := _doubtful(tag, token[3], path[:-1])):
+                close_block()
+                number += 1
+                doubts.append((len(path), doubt * number))
             if tag in RAW and not token[0].endswith("/>"):
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(html, at)
                 at = end.end() if end else len(html)
@@ -124,26 +157,41 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
 def main_text(html: str) -> str:
     """The article of a page: its blocks joined by newlines; empty if there is none."""
     found = blocks(html)
-    if not found:
+    held: dict[int, list[int]] = defaultdict(list)
+    for block in found:
+        for doubt in block.doubts:
+            held[doubt].append(len(block.line))
+    most = MOST * sum(len(block.line) for block in found)
+    wrappers = {doubt for doubt, sizes in held.items() if doubt > 0 and len(sizes) > 1 and sum(sizes) >= most}
+    if wrappers:
+        found = [replace(block, doubts=tuple(doubt for doubt in block.doubts if doubt not in wrappers)) for block in found]
+    # Length, punctuation, nodes and linked characters of each path; those in different doubtful elements stay apart.
+    sums: dict[tuple, np.ndarray] = defaultdict(lambda: np.zeros(4))
+    for block in found:
+        sums[block.path, block.doubts] += (len(block.line), len(PUNCTUATION.findall(block.line)) + 1, 1, min(block.linked, len(block.line)))
+    menus = {key for key, (length, _, _, linked) in sums.items() if "li" in key[0] and linked >= LINKED * length}
+    keys = [key for key in sums if key not in menus]
+    if not keys:
         return ""
-    sums: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(3))
-    for path, line in found:
-        sums[path] += (len(line), len(PUNCTUATION.findall(line)) + 1, 1)
-    paths = list(sums)
-    ratios = np.array([sums[path][:2] / sums[path][2] for path in paths])
+    table = np.array([sums[key] for key in keys])
+    ratios = np.stack([table[:, 0] - table[:, 3] + 1, table[:, 1]], axis=1) / table[:, 2:3]
     # Neighbours in page order lend each other a quarter of their ratios.
     padded = np.vstack([ratios[:1], ratios, ratios[-1:]])
     smooth = 0.25 * padded[:-2] + 0.5 * padded[1:-1] + 0.25 * padded[2:]
-    fused = smooth.prod(axis=1) * np.array([sums[path][0] for path in paths]) ** 0.5
-    chosen = [path for path, ratio in zip(paths, fused) if ratio >= fused.mean()]
-    best = paths[int(fused.argmax())]
-    around = next((best[: i + 1] for i, name in enumerate(best) if name in ARTICLE), None)
-    if around is None:
-        same = 0
-        while all(len(path) > same + 1 and path[same] == best[same] for path in chosen):
-            same += 1
-        around = best[:same]
-    return "\n".join(line for path, line in found if path[: len(around)] == around)
+    weights = np.array([DOUBT ** len(doubts) for _, doubts in keys])
+    fused = smooth.prod(axis=1) * table[:, 0] ** 0.5 * weights
+    best, around = keys[int(fused.argmax())]
+    chosen = [path for (path, doubts), ratio in zip(keys, fused) if ratio >= fused.mean() and doubts == around]
+    same = 0
+    while all(len(path) > same + 1 and path[same] == best[same] for path in chosen):
+        same += 1
+    # An element that is meant for articles is taken whole.
+    same = min([same, *(i + 1 for i, name in enumerate(best) if name in ARTICLE)])
+    return "\n".join(
+        block.line
+        for block in found
+        if block.path[:same] == best[:same] and block.doubts == around and (block.path, block.doubts) not in menus
+    )
 
 
 def extract(html: Column) -> Column:

@@ -61,8 +61,7 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Word and repeat counts of each document, and whether it passes the quality rules.
 
     Short texts and texts in which more than half the words are repeated fail
-    the base rules; the others are judged by how well they compress, and by their
-    symbols: prose has fewer than one in ten words, text full of separators and marks far more.
+    the base rules; the others are judged by how well they compress.
     """
     measured = documents(spark, root).select("doc_id", quality.measure(F.col("text")).alias("m")).select("doc_id", "m.*")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -74,7 +73,8 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
         "n_dup_lines",
         "n_repeat_words",
         failed.alias("base_failed"),
-        (~failed & F.col("ratio_kept") & (10 * F.col("n_symbols") <= 3 * F.col("n_words"))).alias("kept"),
+        (~failed & F.col("ratio_kept")).alias("kept"),
+        F.try_divide("n_symbols", "n_words").alias("symbols_per_word"),
         "ratio",
         "bad_chunks",
     )

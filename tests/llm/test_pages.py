@@ -23,6 +23,29 @@ def test_main_text():
     assert main_text.main_text("<article><p>cut, off</p") == "cut, off"
 
 
+def test_names_only_weigh():
+    # Made-up pages that call the article's surroundings by misleading names, with and without an article element.
+    for body in (f"<article>{BODY}</article>", f"<div class='story'>{BODY}</div>"):
+        for wrapper in ("div class='content-sidebar-wrap'", "div id=main-menu-page", "form action='/'", "div class='has-sidebar'><div class='ad-free'"):
+            closing = "</div>" * 2 if wrapper.count("<") else f"</{wrapper.split()[0]}>"
+            assert main_text.main_text(PAGE % f"<{wrapper}>{body}{closing}") == TEXT, wrapper
+        whole = PAGE.replace('<body class="home">', '<body class="home"><form>').replace("</body>", "</form></body>")
+        assert main_text.main_text(whole % body) == TEXT
+
+
+def test_menus_lose_to_short_articles():
+    entry = "<li><a href='/x'>A long entry of a menu, which tells much more than the article does, and goes on.</a>"
+    for list_of_links in (f"<ul>{entry * 5}</ul>", f"<div class='menu'><p>{entry * 5}</div>"):
+        assert main_text.main_text(PAGE % f"{list_of_links}<article><h1>New</h1><p>Short one.</article>") == "New\nShort one."
+    links = "<ul><li><a href='/1'>See this, too</a><li><a href='/2'>And that</a></ul>"
+    assert main_text.main_text(PAGE % f"<article><p>Some text, with a <a href='/'>link</a>.</p>{links}</article>") == "Some text, with a link."
+
+
+def test_long_comments_are_no_article():
+    comments = "<div class='comments'>" + "<div><p>I think, as others do, that this is right; but, well, who knows?</p></div>" * 30 + "</div>"
+    assert main_text.main_text(PAGE % f"<div><p>A short story, told well.</p></div>{comments}") == "A short story, told well."
+
+
 def test_main_text_column(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, "<p>x" * 20_000)], "page_id int, html string")
     got = {r.page_id: r.t for r in df.select("page_id", main_text.extract(F.col("html")).alias("t")).collect()}
