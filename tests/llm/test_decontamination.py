@@ -26,6 +26,27 @@ def test_alignment_score_equals_plain_table():
         assert 0 <= first <= last <= len(passage)
 
 
+def test_words_in_order_bound_the_alignment():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        one, other = (" ".join(f"w{k}" for k in rng.integers(0, 6, rng.integers(3, 90))) for _ in range(2))
+        items = d.Items([(1, one)])
+        passage, _ = items.read(other)
+        table = np.zeros((len(items.words[0]) + 1, len(passage) + 1), int)
+        for i, a in enumerate(items.words[0], 1):
+            for j, b in enumerate(passage, 1):
+                table[i, j] = table[i - 1, j - 1] + 1 if a == b else max(table[i - 1, j], table[i, j - 1])
+        assert items._in_order(0, passage) == table[-1, -1] >= d.align(items.words[0], passage, 0.5)[0]
+
+
+def test_common_phrases_are_no_seeds():
+    # Made up: the item's first half is a phrase of every document.
+    items = d.Items([(1, "as was said before in this book " + " ".join(f"w{k}" for k in range(20)))])
+    _, triples = items.read_all(["as was said before in this book " * 50, " ".join(f"w{k}" for k in range(20))])
+    items.choose_seeds(np.bincount(triples[triples >= 0], minlength=items.n_triples), 8)
+    assert list(items.with_seeds(["as was said before in this book", "w1 w2 w3", "w1 w2"])) == [1]
+
+
 def test_planted_items_are_found(spark):
     rng = random.Random(4)
     run = lambda n: rng.choices(WORDS, k=n)
