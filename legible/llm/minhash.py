@@ -30,6 +30,8 @@ from legible.operators.copies import connected_components
 from legible.plans.workspace import output_dir
 
 SHINGLE = 5
+# Text signed at once. Darts take many times its size, and several workers share an executor's memory.
+CHUNK_BYTES = 256 << 10
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -125,7 +127,7 @@ def sign(text: Column, how: Matching = Matching()) -> Column:
 
     @F.arrow_udf("struct<signature array<int>, bands array<bigint>>")
     def signed(column: pa.Array) -> pa.Array:
-        parts = [signatures(len(texts), *shingles(texts), size) for texts in text_chunks(column)]
+        parts = [signatures(len(texts), *shingles(texts), size) for texts in text_chunks(column, CHUNK_BYTES)]
         table = np.concatenate([np.zeros((0, size), np.uint32), *parts])
         keys = np.zeros((len(table), how.bands), np.uint64) + np.arange(how.bands, dtype=np.uint64)
         for row in range(how.rows):
