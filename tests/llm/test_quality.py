@@ -6,7 +6,6 @@ import random
 import re
 from pydoc_data.topics import topics
 
-import pytest
 from pyspark.sql import functions as F
 
 from legible.llm import quality, queries
