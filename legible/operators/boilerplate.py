@@ -20,6 +20,13 @@ START_MARKER = "*** START OF"
 END_MARKER = "*** END OF"
 
 
+def header(value: str = "value") -> F.Column:
+    """The text up to the end of its start line; NULL without one."""
+    end = F.expr(f"locate('\\n', `{value}`, instr(`{value}`, '{START_MARKER}'))")
+    whole = F.col(value)
+    return F.when(F.instr(whole, START_MARKER) > 0, F.when(end == 0, whole).otherwise(F.substring(whole, F.lit(1), end)))
+
+
 def strip_boilerplate(texts: DataFrame, value: str = "value", keep: Sequence[str] = ("path",)) -> DataFrame:
     """The columns ``keep`` and ``body, has_header, has_footer, removed_chars`` for every text."""
     v = F.col(value)

@@ -277,3 +277,20 @@ def edition_components(raw: DataFrame, texts: DataFrame, duplicates: DataFrame)
     labels = connected_components(nodes, edition_links(raw, texts, duplicates))
     sizes = labels.groupBy("label").agg(F.count("*").cast("int").alias("size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
+
+
+def edition_to_score(raw: DataFrame, components: DataFrame, texts: DataFrame, language: str = "en") -> DataFrame:
+    """The file that stands for each group of editions: ``location, title, author, files``.
+
+    Only files in ``language`` with a text can stand for a group. Those outside
+    ``/old/`` come first, then the smallest id, then the smallest path.
+    ``files`` counts the group's catalogued files in any language.
+    """
+    texts = texts.select(F.col("path").alias("_url"), F.lit(True).alias("has_text"))
+    rows = raw.join(components.select("id", "component"), "id").join(texts, "_url", "left")
+    file = F.struct(F.col("_url").contains("/old/").alias("old"), "id", "_url", "title", "author")
+    usable = (F.col("language") == language) & F.col("has_text")
+    groups = rows.groupBy("component").agg(F.min(F.when(usable, file)).alias("file"), F.count("*").alias("files"))
+    return groups.filter(F.col("file").isNotNull()).select(
+        F.col("file._url").alias("location"), "file.title", "file.author", "files"
+    )

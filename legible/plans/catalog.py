@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legible.operators import catalog as cat
-from legible.operators import rdf
+from legible.operators import headers, rdf
 from legible.operators.lineage import materialize
 from legible.plans import workspace
 from legible.sources import tables
@@ -182,3 +182,8 @@ def orphan_catalog_files(spark: SparkSession, root: str) -> DataFrame:
     rows = tables.catalog_rows(spark, root).filter(F.col("_url").isNotNull())
     g = rows.groupBy("_url").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
     return g.join(tables.archive_files(spark, root).select(F.col("path").alias("_url")), "_url", "left_anti")
+
+
+def catalog_text_check(spark: SparkSession, root: str) -> DataFrame:
+    """Titles, authors and languages that texts state otherwise than this week's catalog, to find wrong or missing metadata."""
+    return headers.header_differences(raw_catalog(spark, root), tables.book_texts(spark, root))

@@ -28,6 +28,8 @@ SCHEMAS: dict[str, str] = {
     ),
     # Listing of the destination object store.
     "published_objects": "object_key STRING, size_bytes BIGINT, last_modified TIMESTAMP",
+    # Whole texts of books that are volumes of larger works, with their metadata.
+    "volume_texts": "path STRING, title STRING, author STRING, language STRING, value STRING",
     # TeX hyphenation pattern lines.
     "hyphen_patterns": "pattern STRING",
     # Hyphenation exceptions such as 'ta-ble'.
@@ -70,6 +72,10 @@ def published_objects(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "published_objects")
 
 
+def volume_texts(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "volume_texts")
+
+
 def hyphen_patterns(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "hyphen_patterns")
 
