@@ -221,12 +221,14 @@ def repeated_ranges(documents: DataFrame, how: Repeats = Repeats()) -> DataFrame
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _chunks(batches):
             owner, _, _, grams = anchors(texts, how.length)
-            yield _batch(gram=grams.view(np.int64), version=batch["version"].take(pa.array(owner)))
+            yield _by_anchor(grams.view(np.int64), np.asarray(batch["version"])[owner])
 
     found = documents.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
     repeated = found.filter("n > 1").select("gram", (F.col("n") >= how.common).alias("common"))
-    placed = documents.select("version", "text").mapInArrow(place, "gram bigint, version bigint")
-    marks = placed.join(repeated.hint("shuffle_hash"), "gram").groupBy("version").agg(
+    placed = documents.select("version", "text").mapInArrow(place, "gram bigint, version bigint, others array<bigint>")
+    holders = F.when(F.col("others").isNull(), F.array("version")).otherwise(F.array_append("others", F.col("version")))
+    kept = placed.join(repeated.hint("shuffle_hash"), "gram").select("gram", "common", F.explode(holders).alias("version"))
+    marks = kept.groupBy("version").agg(
         F.collect_set("gram").alias("grams"), F.collect_set(F.when(F.col("common"), F.col("gram"))).alias("common")
     )
     marked = documents.join(marks.hint("shuffle_hash"), "version")
@@ -245,6 +247,24 @@ def repeated_ranges(documents: DataFrame, how: Repeats = Repeats()) -> DataFrame
     return repeats.groupBy("version").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
 
 
+def _by_anchor(grams: np.ndarray, versions: np.ndarray) -> pa.RecordBatch:
+    """One row for each anchor, with all versions that hold it, so that a common one is not sent once for each document.
+
+    ``versions`` are in the order of the texts. ``others`` is null for an anchor of one version.
+    """
+    order = np.argsort(grams, kind="stable")
+    grams, versions = grams[order], versions[order]
+    new_gram = np.ones(len(grams), bool)
+    new_gram[1:] = grams[1:] != grams[:-1]
+    distinct = new_gram.copy()
+    distinct[1:] |= versions[1:] != versions[:-1]
+    grams, versions, new_gram = grams[distinct], versions[distinct], new_gram[distinct]
+    first = np.flatnonzero(new_gram)
+    sizes = np.diff(np.append(first, len(grams))) - 1
+    others = pa.ListArray.from_arrays(pa.array(offsets(sizes), pa.int32()), pa.array(versions[~new_gram]), mask=pa.array(sizes == 0))
+    return _batch(gram=grams[first], version=versions[first], others=others)
+
+
 def _passages(batch: pa.RecordBatch, texts: list[bytes], how: Repeats) -> pa.RecordBatch:
     """Passages around repeated anchors, by key; those known to be repeats already come without their bytes."""
     doc_ids = [FIRST if i is None else i for i in pc.struct_field(batch["row"], "doc_id").to_pylist()]

@@ -21,6 +21,13 @@ def test_suffix_order_equals_plain_sorting():
         assert [a == b for a, b in zip(strings, strings[1:])] == (group[1:] == group[:-1]).tolist()
 
 
+def test_each_anchor_is_sent_once():
+    grams, versions = np.array([5, 7, 5, 7, 5, 9]), np.array([1, 1, 1, 2, 3, 3])
+    rows = suffixes._by_anchor(grams, versions).to_pylist()
+    assert [(row["gram"], row["version"], row["others"]) for row in rows] == [(5, 1, [3]), (7, 1, [2]), (9, 3, None)]
+    assert len(suffixes._by_anchor(grams[:0], versions[:0])) == 0
+
+
 def brute(texts: list[tuple[int, str]], length: int) -> dict[int, tuple[int, int, bytes]]:
     seen, out = set(), {}
     for doc_id, text in sorted(texts, key=lambda row: row[0]):
