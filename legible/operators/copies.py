@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from legible.functions import paths
 from legible.functions.text import count_occurrences
 from legible.operators.lineage import materialize
+from legible.operators.scoring import spread
+from legible.operators.sizing import broadcast_if_small
 
 REPLACEMENT_CHAR = "�"
 BOM = "﻿"
@@ -144,6 +146,29 @@ def _minhash_udf(k: int, seed: int = 20240601):
     return minhash
 
 
+def shingle_sets(texts: DataFrame) -> DataFrame:
+    """``path, set_h, s``: the distinct shingle hashes of every text that has any, and one hash of them all.
+
+    Exploding an array of one element keeps Spark from computing tokens or hashes again for each use.
+    """
+    tok = texts.select("path", F.explode(F.array(shingle_tokens(F.col("value")))).alias("toks"))
+    sets = tok.select("path", F.explode(F.array(F.sort_array(shingle_hashes("toks")))).alias("s"))
+    return sets.filter(F.size("s") > 0).select("path", F.xxhash64("s").alias("set_h"), "s")
+
+
+def signatures(texts: DataFrame, k: int) -> DataFrame:
+    """``path, set_h, mh``: ``k`` MinHash values for every text with shingles; no set leaves its text's task.
+
+    Sets go to Python in chunks of at most ``CHUNK`` hashes, so an Arrow batch stays small however
+    long a book is; the smallest values over a text's chunks are its signature.
+    """
+    starts = F.sequence(F.lit(1), F.size("s"), F.lit(CHUNK))
+    chunks = shingle_sets(texts).select("path", "set_h", F.explode(F.transform(starts, lambda at: F.slice("s", at, CHUNK))).alias("chunk"))
+    partial = chunks.select("path", "set_h", _minhash_udf(k)(F.col("chunk")).alias("h"))
+    least = partial.groupBy("path", "set_h").agg(*[F.min(F.col("h")[j]).alias(f"h{j}") for j in range(k)])
+    return least.select("path", "set_h", F.array(*[f"h{j}" for j in range(k)]).alias("mh"))
+
+
 def near_duplicate_texts(
     texts: DataFrame, threshold: float = 0.8, bands: int = BANDS, rows: int = ROWS_PER_BAND
 ) -> DataFrame:
@@ -151,75 +176,40 @@ def near_duplicate_texts(
 
     With ``bands`` x ``rows`` MinHash values a pair of similarity ``s`` becomes a
     candidate with probability ``1 - (1 - s**rows)**bands``: 0.98 at 0.8 for the
-    defaults. Exact copies are collapsed to one representative before banding,
+    defaults. Texts with equal sets are collapsed to one representative before banding,
     so a file copied many times makes one candidate, not a clique of them; its
     copies are then reported as pairs of similarity 1.0, which the answer
-    itself contains.
+    itself contains. Only the sets of candidates are built again and compared.
     """
-    k = bands * rows
-    tok = texts.select("path", shingle_tokens(F.col("value")).alias("toks"))
-    sh = tok.select("path", shingle_hashes("toks").alias("s")).filter(F.size("s") > 0)
-    sh = materialize(sh.withColumn("set_h", F.xxhash64(F.array_sort("s"))))
-    reps = sh.groupBy("set_h").agg(F.min("path").alias("rep"))
-    rep_sets = sh.join(reps, "set_h").filter(F.col("path") == F.col("rep")).select("rep", "s")
-    # Shingle sets go to Python in chunks of at most CHUNK hashes, so an Arrow
-    # batch stays small however long a book is; the per-position minimum over
-    # a text's chunks is its MinHash signature.
-    chunks = rep_sets.select(
-        "rep",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.floor((F.size("s") - 1) / CHUNK).cast("int")),
-                lambda c: F.slice("s", c * CHUNK + 1, CHUNK),
-            )
-        ).alias("chunk"),
-    )
-    partial = chunks.select("rep", F.posexplode(_minhash_udf(k)(F.col("chunk"))).alias("j", "h"))
-    sig = (
-        partial.groupBy("rep", "j")
-        .agg(F.min("h").alias("h"))
-        .groupBy("rep")
-        .agg(F.sort_array(F.collect_list(F.struct("j", "h"))).alias("mh"))
-        .select("rep", F.transform("mh", lambda x: x["h"]).alias("mh"))
-    )
-    banded = materialize(
-        sig.select(
-            "rep",
-            F.posexplode(
-                F.transform(
-                    F.sequence(F.lit(0), F.lit(bands - 1)),
-                    lambda b: F.xxhash64(F.slice("mh", b * rows + 1, rows)),
-                )
-            ).alias("band", "key"),
-        )
-    )
-    a = banded.select(F.col("rep").alias("rep_a"), "band", "key")
-    b = banded.select(F.col("rep").alias("rep_b"), "band", "key")
-    cand = a.join(b, ["band", "key"]).filter(F.col("rep_a") < F.col("rep_b")).select("rep_a", "rep_b").distinct()
+    members = materialize(signatures(spread(texts), bands * rows))
+    reps = members.groupBy("set_h").agg(F.min(F.struct("path", "mh")).alias("rep")).select("set_h", "rep.path", "rep.mh")
+    keys = F.array(*[F.xxhash64(F.slice("mh", b * rows + 1, rows)) for b in range(bands)])
+    banded = reps.select("set_h", "path", F.posexplode(keys).alias("band", "key"))
+    a = banded.select(F.col("set_h").alias("a"), F.col("path").alias("path_a"), "band", "key")
+    b = banded.select(F.col("set_h").alias("b"), F.col("path").alias("path_b"), "band", "key")
+    met = a.join(b, ["band", "key"]).filter(F.col("a") < F.col("b"))
+    cand = materialize(met.select("a", "b", "path_a", "path_b").distinct())
+    wanted = cand.select(F.explode(F.array("path_a", "path_b")).alias("path")).distinct()
+    compared = spread(texts.join(broadcast_if_small(wanted), "path", "left_semi"), texts)
+    sets = shingle_sets(compared).select("set_h", "s")
     scored = (
-        cand.join(rep_sets.select(F.col("rep").alias("rep_a"), F.col("s").alias("sa")), "rep_a")
-        .join(rep_sets.select(F.col("rep").alias("rep_b"), F.col("s").alias("sb")), "rep_b")
-        .select(
-            "rep_a",
-            "rep_b",
-            (
-                F.size(F.array_intersect("sa", "sb")).cast("double")
-                / F.size(F.array_union("sa", "sb")).cast("double")
-            ).alias("similarity"),
-        )
+        cand.select("a", "b")
+        .join(sets.select(F.col("set_h").alias("a"), F.col("s").alias("sa")), "a")
+        .join(sets.select(F.col("set_h").alias("b"), F.col("s").alias("sb")), "b")
+        .select("a", "b", F.size(F.array_intersect("sa", "sb")).cast("double").alias("common"), (F.size("sa") + F.size("sb")).alias("sizes"))
+        .select("a", "b", (F.col("common") / (F.col("sizes") - F.col("common"))).alias("similarity"))
         .filter(F.col("similarity") >= threshold)
     )
-    members = sh.select("path", "set_h").join(reps, "set_h").select("path", "rep")
     # Pairs between representatives, expanded to their member files.
     across = (
-        scored.join(members.select(F.col("rep").alias("rep_a"), F.col("path").alias("pa")), "rep_a")
-        .join(members.select(F.col("rep").alias("rep_b"), F.col("path").alias("pb")), "rep_b")
+        scored.join(members.select(F.col("set_h").alias("a"), F.col("path").alias("pa")), "a")
+        .join(members.select(F.col("set_h").alias("b"), F.col("path").alias("pb")), "b")
         .select("pa", "pb", "similarity")
     )
     # Files with identical shingle sets are similar at 1.0.
     within = (
-        members.select(F.col("rep"), F.col("path").alias("pa"))
-        .join(members.select(F.col("rep"), F.col("path").alias("pb")), "rep")
+        members.select("set_h", F.col("path").alias("pa"))
+        .join(members.select("set_h", F.col("path").alias("pb")), "set_h")
         .filter(F.col("pa") < F.col("pb"))
         .select("pa", "pb", F.lit(1.0).alias("similarity"))
     )

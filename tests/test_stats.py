@@ -90,6 +90,20 @@ def test_near_duplicates_against_all_pairs(spark, small):
         assert got[p] == pytest.approx(truth[p])
 
 
+def test_only_signatures_of_texts_are_kept(spark):
+    # Made-up texts; the long ones have more shingles than one chunk holds.
+    long = " ".join(f"w{i}" for i in range(3 * copies.CHUNK))
+    texts = {"a": long, "b": long.upper(), "c": long + " end", "d": "too short a text", "e": "five words make one shingle"}
+    df = spark.createDataFrame(list(texts.items()), "path string, value string")
+    rows = {row.path: row for row in copies.signatures(df, 50).collect()}
+    assert set(rows) == {"a", "b", "c", "e"}
+    assert set(rows["a"].asDict()) == {"path", "set_h", "mh"} and all(len(row.mh) == 50 for row in rows.values())
+    assert (rows["a"].set_h, rows["a"].mh) == (rows["b"].set_h, rows["b"].mh)
+    n = 3 * copies.CHUNK - 4
+    got = {(row.path_a, row.path_b): row.similarity for row in copies.near_duplicate_texts(df).collect()}
+    assert got == {("a", "b"): 1.0, ("a", "c"): n / (n + 1), ("b", "c"): n / (n + 1)}
+
+
 def test_global_row_number_matches_sort(spark):
     from pyspark.sql import functions as F
 
