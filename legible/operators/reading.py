@@ -5,14 +5,13 @@ All functions take ``books`` with an ``id`` and a text, ``value``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legible.functions import text
 from legible.operators import scoring
 from legible.operators.hyphenation import Hyphenator
-from legible.operators.lineage import materialize
-from legible.operators.stats import exact_percentiles
+from legible.operators.sizing import broadcast_if_small
 
 SPACE = text.BOUNDARY_WHITESPACE
 # A run of letters and marks, with single apostrophes inside.
@@ -78,10 +77,19 @@ def graded_vocabulary(books: DataFrame, scores: DataFrame) -> DataFrame:
 
     Words are lower-cased runs of letters and marks, single apostrophes inside included.
     """
+    # Each book's words are counted where its text is, so that only one row for a word of a book travels.
+    graded = books.repartition("id").join(broadcast_if_small(scores.select("id", "grade_level")), "id")
     words = F.regexp_extract_all("value", F.lit(LETTERS), F.lit(0))
-    found = books.select("id", F.explode(words).alias("word")).select("id", F.lower(F.translate("word", "’", "'")).alias("word"))
-    per_book = found.groupBy("id", "word").agg(F.count("*").alias("n"))
-    graded = materialize(per_book.join(scores.select("id", "grade_level"), "id"))
-    totals = graded.groupBy("word").agg(F.sum("n").alias("occurrences"), F.count("*").alias("books"))
-    medians = exact_percentiles(graded, "grade_level", [0.5], ["word"])
-    return totals.join(medians, "word").select("word", "occurrences", "books", F.col("grade_level").alias("median_grade_level"))
+    found = graded.select("id", "grade_level", F.explode(words).alias("word"))
+    found = found.withColumn("word", F.lower(F.translate("word", "’", "'")))
+    per_book = found.groupBy("id", "grade_level", "word").agg(F.count("*").alias("n"))
+    word = Window.partitionBy("word")
+    ranked = per_book.select(
+        "word",
+        F.sum("n").over(word).alias("occurrences"),
+        F.count("*").over(word).alias("books"),
+        F.col("grade_level").alias("median_grade_level"),
+        F.row_number().over(word.orderBy(F.asc_nulls_last("grade_level"))).alias("place"),
+        F.ceil(F.count("grade_level").over(word) / 2).alias("middle"),
+    )
+    return ranked.filter(F.col("place") == F.col("middle")).drop("place", "middle")

@@ -115,3 +115,13 @@ def test_graded_vocabulary(spark, folder, bodies):
     want = {word: (every[word], len(g), sorted(g)[math.ceil(len(g) / 2) - 1]) for word, g in held.items()}
     got = {row.word: tuple(row)[1:] for row in books.graded_vocabulary(spark, folder).collect()}
     assert got == want
+
+
+def test_vocabulary_sends_each_word_of_a_book_once(spark):
+    # Made-up books; the grade of the last one is not known.
+    texts = spark.createDataFrame([("1", "Red fox, red"), ("2", "red"), ("3", "fox RED den"), ("4", "red sea")], "id string, value string")
+    scores = spark.createDataFrame([("1", 5.0), ("2", 2.0), ("3", 9.0), ("4", None)], "id string, grade_level double")
+    vocabulary = reading.graded_vocabulary(texts, scores)
+    assert {tuple(row) for row in vocabulary.collect()} == {("red", 5, 4, 5.0), ("fox", 2, 2, 5.0), ("den", 1, 1, 9.0)}
+    plan = vocabulary._jdf.queryExecution().sparkPlan().toString() + vocabulary._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning(word") == 1
