@@ -2,71 +2,188 @@
 
 A word weighs as often as it occurs in a book, times the logarithm of how rare
 it is among the books; two books are as similar as the cosine of their weights.
-Comparing all books with each other would grow with the square of their number,
-so the search has two steps:
-
-1. Each word keeps short lists of the books in which it weighs most, one list
-   for every range of grade levels that a binary tree over ``GRADE_BINS`` equal
-   shares of the books has. The grades below a book's own are covered by a few
-   of these ranges. A book looks up its ``STRONGEST`` heaviest words there and
-   keeps the ``CANDIDATES`` books that share most weight with it.
-2. Only these are compared over all their words, so each reported similarity
-   is exact.
-
-The search is approximate: it may miss one of the best three in favour of a book
-nearly as similar. The lists bound the work of common words, which would
-otherwise pair nearly all books.
+The most similar books often share no telling word, only many ordinary ones, so
+short lists of the books that use a word most would miss them. Every book is
+therefore compared with every easier one:
+
+1. Books are ordered by grade and packed into blocks of about ``BLOCK_CHARS``
+   characters of text, each a single row that holds the counts of its words.
+2. Each pair of blocks is a task of its own, which keeps the best alternatives
+   of every book in the first block. Blocks without easy enough books are skipped.
+
+The comparisons grow with the square of the number of books. Memory does not
+grow, as a task holds two blocks, and each block is shuffled once, not once for
+every block that it meets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legible.operators.copies import shingle_tokens
 from legible.operators.lineage import materialize
-from legible.operators.sizing import broadcast_if_small
 
-STRONGEST = 256
-LIST_LENGTH = 32
-CANDIDATES = 10
+BLOCK_CHARS = 1 << 25
+# Books of a block that are compared at once.
+ROWS = 256
+# Words that at least this share of the pairs of books have in common are compared as matrices.
+DENSE = 0.001
 LEVELS = 5
 GRADE_BINS = 2**LEVELS
 
+PACKED = """low double, high double, ids array<string>, grades array<double>, starts array<int>,
+    words array<int>, counts array<int>, vocabulary array<bigint>, having array<int>"""
+
 
-def word_weights(texts: DataFrame, books: int) -> DataFrame:
-    """``id, length, words``: the hashes and weights of each book's words, and the length of all its weights as a vector.
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for all ``id, grade, tokens``: the counts of book ``i`` are those from ``starts[i]`` to ``starts[i + 1]``.
 
-    ``books`` is the number of books. Words of a single book count for its length only; words of
-    all books weigh nothing and are left out. Books without any weight have no row.
+    Books are in the order of their ids. ``words`` are places in ``vocabulary``, and ``having`` counts each word's books.
     """
-    tokens = texts.select("id", F.explode(shingle_tokens(F.col("value"))).alias("token"))
-    counts = materialize(tokens.groupBy("id", F.xxhash64("token").alias("word")).agg(F.count("*").alias("n")))
-    spread = counts.groupBy("word").agg(F.count("*").alias("having")).filter(F.col("having") < books)
-    weighted = counts.join(broadcast_if_small(spread), "word").select(
-        "id", "word", "having", (F.col("n") * F.log(F.lit(books) / F.col("having"))).alias("weight")
-    )
-    shared = F.when(F.col("having") > 1, F.struct("word", "weight"))
-    return weighted.groupBy("id").agg(
-        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"), F.collect_list(shared).alias("words")
+    rows = [batch for batch in batches if batch.num_rows]
+    if not rows:
+        return
+    table = pa.Table.from_batches(rows)
+    tokens = table["tokens"].combine_chunks()
+    ids, first, book = np.unique(table["id"].to_numpy().astype(object), return_index=True, return_inverse=True)
+    grades = table["grade"].to_numpy()[first]
+    vocabulary, word = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
+    owner = np.repeat(book, tokens.value_lengths().to_numpy())
+    used, counts = np.unique(owner * max(len(vocabulary), 1) + word, return_counts=True)
+    owner, words = np.divmod(used, max(len(vocabulary), 1))
+    known = grades[~np.isnan(grades)]
+    row = {
+        "low": known.min() if len(known) else None,
+        "high": known.max() if len(known) else None,
+        "ids": ids,
+        "grades": grades,
+        "starts": np.searchsorted(owner, np.arange(len(ids) + 1)).astype(np.int32),
+        "words": words.astype(np.int32),
+        "counts": counts.astype(np.int32),
+        "vocabulary": vocabulary,
+        "having": np.bincount(words, minlength=len(vocabulary)).astype(np.int32),
+    }
+    columns = [pa.array([v]) if v is None or np.isscalar(v) else pa.ListArray.from_arrays([0, len(v)], pa.array(v)) for v in row.values()]
+    yield pa.RecordBatch.from_arrays(
+        [c.cast(pa.float64()) if name in ("low", "high") else c for name, c in zip(row, columns)], names=list(row)
     )
 
 
-def cosine(a: str, b: str, length_a: str, length_b: str) -> Column:
-    """The cosine of two arrays of ``(word, weight)`` without repeated words, from their lengths as vectors."""
-    start = F.struct(F.lit(None).cast("long").alias("word"), F.lit(0.0).alias("weight"), F.lit(0.0).alias("total"))
-
-    def add(last: Column, now: Column) -> Column:
-        product = F.when(last["word"] == now["word"], last["weight"] * now["weight"]).otherwise(F.lit(0.0))
-        return F.struct(now["word"].alias("word"), now["weight"].alias("weight"), (last["total"] + product).alias("total"))
-
-    # Equal words of both books become neighbours.
-    total = F.aggregate(F.sort_array(F.concat(a, b)), start, add, lambda last: last["total"])
-    return total / (F.col(length_a) * F.col(length_b))
+def packed_books(texts: DataFrame, blocks: int) -> DataFrame:
+    """``id, grade, value`` in so many rows of books with neighbouring grades; ``spread`` has the number of all books with each word."""
+    tokens = F.coalesce(F.transform(shingle_tokens(F.col("value")), lambda t: F.xxhash64(t)), F.array().cast("array<bigint>"))
+    ordered = texts.repartitionByRange(blocks, "grade", "id").coalesce(blocks).select("id", "grade", tokens.alias("tokens"))
+    packed = materialize(ordered.mapInArrow(_pack, PACKED).withColumn("block", F.monotonically_increasing_id()))
+    words = packed.select("block", F.posexplode(F.arrays_zip("vocabulary", "having")).alias("place", "word"))
+    books = F.sum("word.having").over(Window.partitionBy("word.vocabulary")).cast("int")
+    spread = words.select("block", F.struct("place", books.alias("books")).alias("word")).groupBy("block").agg(
+        F.transform(F.array_sort(F.collect_list("word")), lambda w: w["books"]).alias("spread")
+    )
+    # No more parts than blocks, as each pair of parts is a task.
+    return packed.join(spread, "block").repartitionByRange(blocks, "block").coalesce(blocks)
+
+
+class Block(NamedTuple):
+    """Books with the weights of their words, each book's a vector of length 1."""
+
+    ids: np.ndarray
+    grades: np.ndarray
+    starts: np.ndarray
+    words: np.ndarray
+    weights: np.ndarray
+    vocabulary: np.ndarray
+    having: np.ndarray
+
+    @classmethod
+    def read(cls, row: pa.StructScalar, books: int) -> Block:
+        ids, grades, starts, words, counts, vocabulary, having, spread = (
+            row[name].values.to_numpy(zero_copy_only=False)
+            for name in ("ids", "grades", "starts", "words", "counts", "vocabulary", "having", "spread")
+        )
+        weights = counts * np.log(books / spread)[words]
+        owner = np.repeat(np.arange(len(ids)), np.diff(starts))
+        length = np.sqrt(np.bincount(owner, weights * weights, minlength=len(ids)))
+        return cls(ids, grades, starts, words, weights / np.where(length > 0, length, 1)[owner], vocabulary, having)
+
+    def among(self, places: np.ndarray, size: int) -> Block:
+        """Only the words at ``places`` of the vocabulary, numbered anew in that order."""
+        number = np.full(len(self.vocabulary), -1)
+        number[places] = np.arange(size)
+        words = number[self.words]
+        kept = words >= 0
+        starts = np.concatenate([[0], np.cumsum(kept)])[self.starts]
+        return self._replace(starts=starts, words=words[kept], weights=self.weights[kept], having=self.having[places])
+
+    def matrix(self, start: int, stop: int, column: np.ndarray, columns: int) -> np.ndarray:
+        """The weights of some books for the words that have a column."""
+        part = slice(self.starts[start], self.starts[stop])
+        place = column[self.words[part]]
+        owner = np.repeat(np.arange(stop - start), np.diff(self.starts[start : stop + 1]))
+        out = np.zeros((stop - start, columns), np.float32)
+        out[owner[place >= 0], place[place >= 0]] = self.weights[part][place >= 0]
+        return out
+
+
+def _nearest(scores: np.ndarray, best: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``best`` positive scores of each row; of those equal to the last, the first in order."""
+    last = np.partition(scores, -best, axis=1)[:, -best, None] if scores.shape[1] > best else np.zeros((len(scores), 1), scores.dtype)
+    row, column = np.nonzero((scores > 0) & (scores >= last * (1 - 1e-5)))
+    equal = scores[row, column] <= last[row, 0] * (1 + 1e-5)
+    place = np.cumsum(equal) - 1
+    before = np.concatenate([[0], np.cumsum(equal)])[np.searchsorted(row, row)]
+    kept = ~equal | (place - before < best)
+    return row[kept], column[kept]
+
+
+def compare_blocks(asking: Block, easier: Block, easier_by: float, best: int) -> Iterator[tuple[str, str, float]]:
+    """For each book of ``asking`` the ``best`` most similar ones of ``easier`` that are easy enough, with their similarity."""
+    shared, a, b = np.intersect1d(asking.vocabulary, easier.vocabulary, assume_unique=True, return_indices=True)
+    asking, easier = asking.among(a, len(shared)), easier.among(b, len(shared))
+    n = len(easier.ids)
+    dense = asking.having.astype(float) * easier.having >= DENSE * len(asking.ids) * n
+    column = np.where(dense, np.cumsum(dense) - 1, -1)
+    common = easier.matrix(0, n, column, dense.sum()).T
+
+    # The books that have each word, for the words without a column.
+    order = np.argsort(easier.words, kind="stable")
+    holder, held = np.repeat(np.arange(n), np.diff(easier.starts))[order], easier.weights[order]
+    begin = np.searchsorted(easier.words[order], np.arange(len(shared) + 1))
+
+    weight_of = np.zeros(len(shared))
+    for start in range(0, len(asking.ids), ROWS):
+        stop = min(start + ROWS, len(asking.ids))
+        allowed = easier.grades <= asking.grades[start:stop, None] - easier_by
+        if not allowed.any():
+            continue
+        part = slice(asking.starts[start], asking.starts[stop])
+        rare = ~dense[asking.words[part]]
+        words, weights = asking.words[part][rare], asking.weights[part][rare]
+        owner = np.repeat(np.arange(stop - start), np.diff(asking.starts[start : stop + 1]))[rare]
+        times = begin[words + 1] - begin[words]
+        met = np.arange(times.sum()) + np.repeat(begin[words] - np.cumsum(times) + times, times)
+        scores = np.bincount(np.repeat(owner * n, times) + holder[met], np.repeat(weights, times) * held[met], minlength=(stop - start) * n)
+        scores = scores.reshape(stop - start, n).astype(np.float32) + asking.matrix(start, stop, column, dense.sum()) @ common
+        last = -1
+        for i, j in zip(*_nearest(np.where(allowed, scores, 0), best)):
+            if i != last:
+                weight_of[:] = 0
+                own = slice(asking.starts[start + i], asking.starts[start + i + 1])
+                weight_of[asking.words[own]] = asking.weights[own]
+                last = i
+            other = slice(easier.starts[j], easier.starts[j + 1])
+            products = weight_of[easier.words[other]] * easier.weights[other]
+            # Without zeros, copies of a book in different blocks get the same sum.
+            yield asking.ids[start + i], easier.ids[j], products[products > 0].sum()
 
 
 def _ranges_holding(share: Column) -> Column:
-    """The ranges of the tree (root 1, children 2i and 2i+1) that hold a share of the books."""
+    """The ranges of a binary tree over ``GRADE_BINS`` shares (root 1, children 2i and 2i+1) that hold a share."""
     return F.array(*[F.shiftright(share + GRADE_BINS, level) for level in range(LEVELS + 1)])
 
 
@@ -84,42 +201,24 @@ def easier_similar_books(texts: DataFrame, grades: DataFrame, easier_by: float =
     """``id, rank, similar_id, similarity``: the ``best`` books with similar wording that are easier by ``easier_by`` grades or more.
 
     ``texts`` has ``id, value`` and ``grades`` has ``id, grade_level``, one row for each book.
-    Ties go to the smaller id. Books without words or without an easier book that shares one have no row.
+    Ties go to the smaller id. Books without an id are left out. Books without words or without an easier book that shares one have no row.
     """
-    graded = grades.filter(F.col("grade_level").isNotNull()).select("id", F.col("grade_level").alias("grade"))
-    bounds = graded.agg(F.percentile_approx("grade", [i / GRADE_BINS for i in range(1, GRADE_BINS)])).first()[0] or []
-    bounds = F.array(*[F.lit(b) for b in bounds]).cast("array<double>")
-
-    def share(grade: Column) -> Column:
-        return F.size(F.filter(bounds, lambda b: b < grade))
-
-    books = materialize(word_weights(texts, texts.count()).join(graded, "id"))
-    limit = F.col("grade") - easier_by
-
-    entries = books.select(
-        F.struct("id", "grade", "length").alias("book"), F.explode(_ranges_holding(share(F.col("grade")))).alias("range"), "words"
-    ).select("book", "range", F.inline("words"))
-    heaviest = Window.partitionBy("word", "range").orderBy(F.desc(F.col("weight") / F.col("book.length")), "book.id")
-    lists = (
-        entries.withColumn("place", F.row_number().over(heaviest))
-        .filter(F.col("place") <= LIST_LENGTH)
-        .groupBy("word", "range")
-        .agg(F.collect_list(F.struct("book.id", "book.grade", (F.col("weight") / F.col("book.length")).alias("part"))).alias("list"))
-    )
-
-    by_weight = F.sort_array(F.transform("words", lambda w: F.struct(w["weight"].alias("weight"), w["word"].alias("word"))), asc=False)
-    asked = books.select("id", limit.alias("limit"), F.slice(by_weight, 1, STRONGEST).alias("strongest")).select(
-        "id", "limit", F.explode(_ranges_up_to(share(F.col("limit")))).alias("range"), "strongest"
-    ).select("id", "limit", "range", F.inline("strongest"))
-    met = asked.join(lists, ["word", "range"]).select("id", "limit", "weight", F.inline("list").alias("similar_id", "grade", "part"))
-    common = met.filter(F.col("grade") <= F.col("limit")).groupBy("id", "similar_id").agg(F.sum(F.col("weight") * F.col("part")).alias("common"))
-    most = Window.partitionBy("id").orderBy(F.desc("common"), "similar_id")
-    candidates = common.withColumn("place", F.row_number().over(most)).filter(F.col("place") <= CANDIDATES).select("id", "similar_id")
-
-    others = books.select(F.col("id").alias("similar_id"), F.col("words").alias("other_words"), F.col("length").alias("other_length"))
-    compared = candidates.join(books, "id").join(others, "similar_id").select(
-        "id", "similar_id", cosine("words", "other_words", "length", "other_length").alias("similarity")
-    )
+    texts = texts.filter(F.col("id").isNotNull())
+    books, chars = texts.agg(F.count("*"), F.coalesce(F.sum(F.length("value")), F.lit(0))).first()
+    graded = texts.join(grades.select("id", F.col("grade_level").alias("grade")), "id", "left")
+    packed = packed_books(graded, chars // BLOCK_CHARS + 1)
+    asking, easier = packed.select(F.struct("*").alias("asking")), packed.select(F.struct("*").alias("easier"))
+    met = asking.join(easier.hint("shuffle_replicate_nl"), F.col("easier.low") <= F.col("asking.high") - easier_by)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in zip(batch["asking"], batch["easier"]):
+                found = list(compare_blocks(Block.read(a, books), Block.read(b, books), easier_by, best))
+                columns = [pa.array(c, t) for c, t in zip(zip(*found), (pa.string(), pa.string(), pa.float64()))]
+                if found:
+                    yield pa.RecordBatch.from_arrays(columns, names=["id", "similar_id", "similarity"])
+
+    compared = met.mapInArrow(compare, "id string, similar_id string, similarity double")
     nearest = Window.partitionBy("id").orderBy(F.desc("similarity"), "similar_id")
     ranked = compared.filter(F.col("similarity") > 0).withColumn("rank", F.row_number().over(nearest))
     return ranked.filter(F.col("rank") <= best).select("id", "rank", "similar_id", "similarity")

@@ -81,6 +81,25 @@ def test_alternatives_of_few_books(spark):
     assert none.count() == 0
 
 
+def test_every_easier_book_is_compared(spark, monkeypatch):
+    # Invented books that share many ordinary words and no telling ones; every tenth is a copy of the one before.
+    rng = np.random.default_rng(5)
+    texts = {f"{i:03}": " ".join(f"w{w}" for w in rng.zipf(1.3, 400) % 500) for i in range(400)}
+    texts |= {f"{i:03}": texts[f"{i - 1:03}"] for i in range(9, 400, 10)}
+    grades = dict(zip(texts, rng.uniform(0, 12, 400).tolist()))
+    monkeypatch.setattr(similar, "BLOCK_CHARS", sum(map(len, texts.values())) // 3, raising=False)
+    found = defaultdict(list)
+    for row in similar.easier_similar_books(
+        spark.createDataFrame([*texts.items(), (None, "w1 w2")], "id string, value string"),
+        spark.createDataFrame(list(grades.items()), "id string, grade_level double"),
+    ).orderBy("id", "rank").collect():
+        found[row.id].append(row.similar_id)
+    ids, similarity = cosines(texts)
+    for i, book in enumerate(ids):
+        easier = [(-round(similarity[i, j], 9), other) for j, other in enumerate(ids) if grades[other] <= grades[book] - 2.0]
+        assert found[book] == [other for _, other in sorted(easier)[:3]]
+
+
 def test_ranges_cover_each_share_once(spark):
     for share in range(similar.GRADE_BINS):
         row = spark.range(similar.GRADE_BINS).select(
